@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankmart.plans import staging
+from bankmart.plans import quality, reports, staging
 from bankmart.plans.models import Models
 from bankmart.plans.publish import publish_table
 from bankmart.sources.tables import RawTables
@@ -108,3 +108,120 @@ def fact_daily_account_closing_balance(spark: SparkSession, tables_dir: str) ->
 
 def fact_district_statistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _mart(spark, tables_dir, "fact_district_statistic")
+
+
+# --- activity reports ---------------------------------------------------------
+
+def monthly_account_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.monthly_account_turnover(_models(spark, tables_dir).stg_transactions)
+
+
+def district_monthly_net_flow(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.district_monthly_net_flow(
+        _models(spark, tables_dir).fact_daily_account_closing_balance
+    )
+
+
+def client_portfolio(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _models(spark, tables_dir)
+    return reports.client_portfolio(
+        m.dim_client, m.dim_disposition, m.dim_credit_card, m.stg_loans, m.stg_transactions
+    )
+
+
+def loan_portfolio_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _models(spark, tables_dir)
+    return reports.loan_portfolio_by_district(m.stg_loans, m.dim_disposition, m.dim_client)
+
+
+def month_end_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.month_end_balances(_models(spark, tables_dir).stg_transactions)
+
+
+def top_accounts_by_turnover(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.top_accounts_by_turnover(
+        _models(spark, tables_dir).fact_daily_account_closing_balance
+    )
+
+
+def standing_order_commitments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.standing_order_commitments(_models(spark, tables_dir).permanent_orders)
+
+
+def card_issuance_by_district_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _models(spark, tables_dir)
+    return reports.card_issuance_by_district_year(m.dim_credit_card, m.dim_disposition, m.dim_client)
+
+
+def client_age_at_account_opening(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _models(spark, tables_dir)
+    return reports.client_age_at_account_opening(m.dim_account, m.dim_disposition, m.dim_client)
+
+
+def loan_payment_burden(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _models(spark, tables_dir)
+    return reports.loan_payment_burden(m.stg_loans, m.stg_transactions)
+
+
+def transaction_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.transaction_mix(_models(spark, tables_dir).stg_transactions)
+
+
+def partner_bank_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.partner_bank_flows(_models(spark, tables_dir).stg_transactions)
+
+
+def negative_balance_spells(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.negative_balance_spells(_models(spark, tables_dir).stg_transactions)
+
+
+def account_activity_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _models(spark, tables_dir)
+    return reports.account_activity_summary(m.dim_account, m.stg_transactions)
+
+
+def district_activity_per_capita(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _models(spark, tables_dir)
+    return reports.district_activity_per_capita(m.stg_districts, m.dim_account, m.stg_transactions)
+
+
+def card_spend_by_card_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _models(spark, tables_dir)
+    return reports.card_spend_by_card_type(m.dim_credit_card, m.dim_disposition, m.stg_transactions)
+
+
+def daily_balance_filled(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.daily_balance_filled(_models(spark, tables_dir).stg_transactions)
+
+
+# --- data quality -------------------------------------------------------------
+
+def balance_chain_breaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.balance_chain_breaks(_models(spark, tables_dir).latest_transactions)
+
+
+def orphan_references(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.orphan_references(RawTables(spark, tables_dir))
+
+
+def account_owner_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = RawTables(spark, tables_dir)
+    return quality.account_owner_anomalies(
+        quality.current_rows(raw, "bank_accounts"), quality.current_rows(raw, "dispositions")
+    )
+
+
+def date_parse_failures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.date_parse_failures(RawTables(spark, tables_dir))
+
+
+def redelivery_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.redelivery_summary(RawTables(spark, tables_dir))
+
+
+def late_postings_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.late_postings_by_batch(RawTables(spark, tables_dir).bank_transactions)
+
+
+def unknown_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unknown_codes(RawTables(spark, tables_dir))
