@@ -8,9 +8,11 @@ the mart's stored table, as the nightly model run does.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
-from bankmart.plans import quality, reports, staging
+from bankmart.plans import history, quality, reports, staging
 from bankmart.plans.models import Models
 from bankmart.plans.publish import publish_table
 from bankmart.sources.tables import RawTables
@@ -225,3 +227,39 @@ def late_postings_by_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def unknown_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.unknown_codes(RawTables(spark, tables_dir))
+
+
+# --- history ------------------------------------------------------------------
+
+# Reporting moment of the standard point-in-time district report (mid-1996,
+# inside the posting period).
+DISTRICT_REPORT_AS_OF = dt.datetime(1996, 7, 1, 0, 0, 0)
+
+
+def dim_client_district_historical(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = RawTables(spark, tables_dir)
+    return history.dim_client_district_historical(
+        raw.bank_clients, _models(spark, tables_dir).stg_districts
+    )
+
+
+def fact_loan_event(spark: SparkSession, tables_dir: str) -> DataFrame:
+    raw = RawTables(spark, tables_dir)
+    return history.fact_loan_event(raw.loans, raw.dispositions, raw.bank_clients)
+
+
+def client_district_on_date(
+    spark: SparkSession, tables_dir: str, as_of: dt.datetime = DISTRICT_REPORT_AS_OF
+) -> DataFrame:
+    raw = RawTables(spark, tables_dir)
+    return history.client_district_on_date(
+        raw.bank_clients, _models(spark, tables_dir).stg_districts, as_of
+    )
+
+
+def client_move_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.client_move_matrix(dim_client_district_historical(spark, tables_dir))
+
+
+def loan_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return history.loan_status_transitions(fact_loan_event(spark, tables_dir))
