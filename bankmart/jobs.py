@@ -12,7 +12,7 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankmart.plans import history, quality, reports, staging
+from bankmart.plans import estimates, history, quality, reports, staging
 from bankmart.plans.models import Models
 from bankmart.plans.publish import publish_table
 from bankmart.sources.tables import RawTables
@@ -263,3 +263,25 @@ def client_move_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def loan_status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     return history.loan_status_transitions(fact_loan_event(spark, tables_dir))
+
+
+# --- estimates and groupings ------------------------------------------------------
+
+def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_amount_quantiles(_models(spark, tables_dir).stg_transactions)
+
+
+def approx_distinct_partners_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_distinct_partners_by_district(_models(spark, tables_dir).fact_transaction)
+
+
+def approx_monthly_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.approx_monthly_active_accounts(_models(spark, tables_dir).stg_transactions)
+
+
+def frequent_partner_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.frequent_partner_accounts(_models(spark, tables_dir).stg_transactions)
+
+
+def client_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return estimates.client_account_groups(_models(spark, tables_dir).dim_disposition)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -44,8 +45,9 @@ def shared_root(spark: SparkSession) -> str:
     """Shared folder for checkpoints and intermediate tables.
 
     Read from ``spark.checkpoint.dir`` (the cluster names a folder every
-    executor can reach). Raises when the session has none: a folder local to
-    one machine would not survive the loss of that machine.
+    executor can reach). When it is unset, a single-machine session (local
+    master) gets a fresh temporary folder; a cluster session raises, because a
+    folder local to one machine would not survive the loss of that machine.
     """
     root = spark.sparkContext.getCheckpointDir()
     if not root:
@@ -53,6 +55,9 @@ def shared_root(spark: SparkSession) -> str:
         if root:
             spark.sparkContext.setCheckpointDir(root)
             root = spark.sparkContext.getCheckpointDir()
+    if not root and spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="bankmart-checkpoints-"))
+        root = spark.sparkContext.getCheckpointDir()
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
