@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from bankmart.plans import estimates, history, quality, reports, staging
 from bankmart.plans.models import Models
 from bankmart.plans.publish import publish_table
+from bankmart.session import warehouse_root
+from bankmart.sources import archives, loader
 from bankmart.sources.tables import RawTables
 
 
@@ -285,3 +287,36 @@ def frequent_partner_accounts(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def client_account_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return estimates.client_account_groups(_models(spark, tables_dir).dim_disposition)
+
+
+# --- received archives ----------------------------------------------------------
+
+def _archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return RawTables(spark, tables_dir).delivery_archives
+
+
+def expand_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Unpack the latest copy of every archive and stage each member as its own file."""
+    received = _archives(spark, tables_dir)
+    staged = archives.stage_members(
+        archives.expand_archives(received), f"{warehouse_root(spark)}/bankmart_staged"
+    )
+    return staged.join(received.select("archive_name").distinct(), "archive_name", "left_semi")
+
+
+def _received_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loader.write_lines(archives.expand_archives(_archives(spark, tables_dir)), "received-lines")
+
+
+def read_delivered_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loader.read_delivered_transactions(_received_lines(spark, tables_dir))
+
+
+def delivery_error_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loader.delivery_error_budget(_received_lines(spark, tables_dir))
+
+
+def load_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return loader.load_raw_tables(
+        _archives(spark, tables_dir), f"{warehouse_root(spark)}/{loader.RAW_DB}"
+    )
