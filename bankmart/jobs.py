@@ -12,10 +12,10 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
-from bankmart.plans import estimates, history, quality, reports, staging
+from bankmart.plans import estimates, history, loan_model, quality, refresh, reports, staging
 from bankmart.plans.models import Models
 from bankmart.plans.publish import publish_table
-from bankmart.session import warehouse_root
+from bankmart.session import source_warehouse
 from bankmart.sources import archives, loader
 from bankmart.sources.tables import RawTables
 
@@ -299,7 +299,7 @@ def expand_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpack the latest copy of every archive and stage each member as its own file."""
     received = _archives(spark, tables_dir)
     staged = archives.stage_members(
-        archives.expand_archives(received), f"{warehouse_root(spark)}/bankmart_staged"
+        archives.expand_archives(received), f"{source_warehouse(spark, tables_dir)}/staged"
     )
     return staged.join(received.select("archive_name").distinct(), "archive_name", "left_semi")
 
@@ -318,5 +318,27 @@ def delivery_error_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return loader.load_raw_tables(
-        _archives(spark, tables_dir), f"{warehouse_root(spark)}/{loader.RAW_DB}"
+        _archives(spark, tables_dir), f"{source_warehouse(spark, tables_dir)}/{loader.RAW_DB}"
     )
+
+
+# --- whole runs and the loan model ----------------------------------------------
+
+def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rebuild all staging views, dimensions and facts; one summary row per model."""
+    summary = refresh.build_marts(_models(spark, tables_dir))
+    return spark.createDataFrame(summary, refresh.SUMMARY_SCHEMA)
+
+
+def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The daily run over one source; raw batches and history persist in its warehouse folder."""
+    return refresh.nightly_refresh(spark, tables_dir, source_warehouse(spark, tables_dir))
+
+
+def loan_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    m = _models(spark, tables_dir)
+    features = loan_model.loan_features(
+        staging.latest_loans(RawTables(spark, tables_dir).loans),
+        m.stg_transactions, m.dim_disposition, m.dim_client, m.stg_districts,
+    )
+    return loan_model.train_and_score(features)

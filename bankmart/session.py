@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -73,3 +74,14 @@ def new_work_dir(spark: SparkSession, purpose: str) -> str:
 def warehouse_root(spark: SparkSession) -> str:
     """Folder where published marts live (``spark.sql.warehouse.dir``)."""
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+
+
+def source_warehouse(spark: SparkSession, tables_dir: str) -> str:
+    """Warehouse folder for one source of raw tables.
+
+    Raw batches, staged files and history persist between runs, so each
+    source keeps its own folder under ``spark.sql.warehouse.dir``: runs over
+    one source build on each other, and two sources never mix.
+    """
+    key = hashlib.sha1(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+    return f"{warehouse_root(spark)}/bankmart-{key}"

@@ -64,6 +64,24 @@ class HistoryStore:
             return open_now
         return closed.unionByName(open_now)
 
+    def _commit(self, run: int, as_of: dt.datetime, merged: DataFrame) -> None:
+        merged.where(F.col(scd2.VALID_TO).isNotNull()).write.mode("overwrite").parquet(
+            f"{self.root}/closed/run={run}"
+        )
+        merged.where(F.col(scd2.VALID_TO).isNull()).write.mode("overwrite").parquet(
+            f"{self.root}/open/run={run}"
+        )
+        self.spark.createDataFrame([(as_of,)], "as_of timestamp").coalesce(1).write.mode(
+            "overwrite"
+        ).parquet(f"{self.root}/runs/run={run}")
+
+    def commit_backfill(self, history: DataFrame, as_of: dt.datetime) -> DataFrame:
+        """Store a history rebuilt in one pass (all runs up to ``as_of``) as the first run."""
+        if self.last_run() is not None:
+            raise scd2.HistoryError("the store already holds history; advance it instead")
+        self._commit(1, as_of, history)
+        return self.read()
+
     def advance(
         self,
         as_of: dt.datetime,
@@ -89,13 +107,5 @@ class HistoryStore:
         scd2.assert_unique(current, [key], "snapshot state")
         changes = current.withColumn(scd2.RUN_TIME, F.lit(as_of).cast("timestamp"))
         merged = scd2.replay(self.open_versions(), changes, key, check_cols, value_cols)
-        merged.where(F.col(scd2.VALID_TO).isNotNull()).write.mode("overwrite").parquet(
-            f"{self.root}/closed/run={run}"
-        )
-        merged.where(F.col(scd2.VALID_TO).isNull()).write.mode("overwrite").parquet(
-            f"{self.root}/open/run={run}"
-        )
-        self.spark.createDataFrame(
-            [(as_of,)], "as_of timestamp"
-        ).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/runs/run={run}")
+        self._commit(run, as_of, merged)
         return self.read()
