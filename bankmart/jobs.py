@@ -274,7 +274,8 @@ def approx_amount_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_distinct_partners_by_district(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return estimates.approx_distinct_partners_by_district(_models(spark, tables_dir).fact_transaction)
+    m = _models(spark, tables_dir)
+    return estimates.approx_distinct_partners_by_district(m.stg_transactions, m.dim_disposition, m.dim_client)
 
 
 def approx_monthly_active_accounts(spark: SparkSession, tables_dir: str) -> DataFrame:

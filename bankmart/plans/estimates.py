@@ -12,10 +12,13 @@ from pyspark.sql import functions as F
 
 from bankmart.functions import codes
 from bankmart.functions.expressions import month_start
+from bankmart.operators.owners import account_owners
 
-# Relative standard deviation of the distinct-count sketches: three standard
-# deviations stay inside the 5% (partners) and 2% (active accounts) targets.
-PARTNER_RSD = 0.01
+# Sketch precision for distinct partners: 2^14 registers, a relative standard
+# error of about 0.8%, so three standard errors stay inside the 5% target.
+HLL_LG_K = 14
+# Relative standard deviation for active accounts: three standard deviations
+# stay inside the 2% target.
 ACTIVE_ACCOUNT_RSD = 0.005
 # Rank accuracy of the quantile summaries: rank error at most n / accuracy.
 QUANTILE_ACCURACY = 10_000
@@ -39,15 +42,26 @@ def approx_amount_quantiles(stg_transactions: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_partners_by_district(fact_transaction: DataFrame) -> DataFrame:
-    """Estimated distinct partner accounts per owner district and posting year."""
+def approx_distinct_partners_by_district(
+    stg_transactions: DataFrame, dim_disposition: DataFrame, dim_client: DataFrame
+) -> DataFrame:
+    """Estimated distinct partner accounts per owner district and posting year.
+
+    Postings are reduced to one mergeable HyperLogLog sketch per account and
+    year before the owner lookup; sketches are then merged per district. The
+    owner join moves one sketch per account-year instead of postings, and a
+    repeated owner only repeats a sketch, which does not change a distinct
+    count.
+    """
     partner = F.col("partner_account_id")
-    return (
-        fact_transaction.where(F.col("transaction_date").isNotNull())
-        .groupBy("district_id", F.year("transaction_date").alias("year"))
-        .agg(
-            F.approx_count_distinct(F.when(partner != "", partner), PARTNER_RSD).alias("partners")
-        )
+    sketches = (
+        stg_transactions.where(F.col("transaction_date").isNotNull())
+        .groupBy("account_id", F.year("transaction_date").alias("year"))
+        .agg(F.hll_sketch_agg(F.when(partner != "", partner), HLL_LG_K).alias("sketch"))
+    )
+    owned = sketches.join(account_owners(dim_disposition, dim_client), "account_id", "left")
+    return owned.groupBy("district_id", "year").agg(
+        F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("partners")
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.codes import WITHDRAWAL
 from bankmart.functions.expressions import money_sum
-from bankmart.operators.owners import attach_owner
+from bankmart.operators.owners import account_owners, attach_owner
 
 OPEN_ENDED = dt.date(9999, 12, 31)
 
@@ -132,6 +132,40 @@ def fact_daily_account_closing_balance(fact_transaction: DataFrame) -> DataFrame
     )
 
 
+def daily_closing_balance_from_postings(
+    stg_transactions: DataFrame, dim_disposition: DataFrame, dim_client: DataFrame
+) -> DataFrame:
+    """The daily closing-balance fact computed without materialising the posting fact.
+
+    Every owner of an account sees all of the account's postings, so postings
+    are first reduced to one row per account and day (partial aggregation
+    before the shuffle), owners are attached to those rows, and the rows are
+    combined per owner district. Counts and sums add up exactly as over the
+    fanned-out postings (a second owner in the same district counts them
+    again) and the closing balance is still that of the highest id. The owner
+    join then moves account-days instead of postings, and a busy account
+    contributes one row per day.
+    """
+    amount = F.col("transaction_amount")
+    signed = F.when(F.col("transaction_type") == F.lit(WITHDRAWAL), -amount).otherwise(amount)
+    per_day = stg_transactions.groupBy(
+        "account_id", F.col("transaction_date").alias("accounting_date")
+    ).agg(
+        F.count("transaction_id").alias("n"),
+        F.max("transaction_id").alias("last_id"),
+        F.max_by("account_balance_after_transaction", "transaction_id").alias("closing"),
+        F.sum(amount).alias("gross"),
+        F.sum(signed).alias("net"),
+    )
+    owned = per_day.join(account_owners(dim_disposition, dim_client), "account_id", "left")
+    return owned.groupBy("account_id", "accounting_date", "district_id").agg(
+        F.sum("n").alias("number_of_transactions"),
+        F.max_by("closing", "last_id").alias("closing_balance"),
+        money_sum(F.col("gross")).alias("absolute_transaction_value"),
+        money_sum(F.col("net")).alias("net_transaction_value"),
+    )
+
+
 def fact_district_statistic(stg_districts: DataFrame) -> DataFrame:
     """Wide to long in one scan: two rows per district (1995, 1996), kept even when all null."""
     return stg_districts.select(

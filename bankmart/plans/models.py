@@ -92,7 +92,9 @@ class Models:
 
     @cached_property
     def fact_daily_account_closing_balance(self) -> DataFrame:
-        return marts.fact_daily_account_closing_balance(self.fact_transaction)
+        return marts.daily_closing_balance_from_postings(
+            self.stg_transactions, self.dim_disposition, self.dim_client
+        )
 
     @cached_property
     def fact_district_statistic(self) -> DataFrame:

@@ -147,29 +147,34 @@ def date_parse_failures(raw: RawTables) -> DataFrame:
 
 def redelivery_summary(raw: RawTables) -> DataFrame:
     """Per raw log: rows, keys, keys re-sent in later batches, keys whose values changed,
-    and lines loaded twice."""
+    and lines loaded twice.
+
+    One shuffle per log, by key: lines are counted per (key, batch, line) on
+    the key's partition, then per key. A key was re-sent when its earliest and
+    latest batch differ, and changed when the smallest and largest of its
+    value rows differ (compared null-safely), so no distinct sets are built.
+    """
     frames = []
     for name, key in RAW_LOG_KEYS.items():
         df = raw.get(name)
-        content = [c for c in df.columns if c not in (key, "loaded_at", "line_no")]
-        per_line = df.groupBy(key, "loaded_at", "line_no").agg(F.count(F.lit(1)).alias("n"))
+        content = F.struct(*[c for c in df.columns if c not in (key, "loaded_at", "line_no")])
+        per_line = (
+            df.repartition(key)
+            .groupBy(key, "loaded_at", "line_no")
+            .agg(F.count(F.lit(1)).alias("n"), F.min(content).alias("lo"), F.max(content).alias("hi"))
+        )
         per_key = per_line.groupBy(key).agg(
             F.sum("n").alias("rows"),
-            F.countDistinct("loaded_at").alias("batches"),
             F.sum(F.col("n") - 1).alias("duplicates"),
-        )
-        versions = (
-            df.select(key, F.struct(*content).alias("_v"))
-            .distinct()
-            .groupBy(key)
-            .agg(F.count(F.lit(1)).alias("versions"))
+            (F.min("loaded_at") != F.max("loaded_at")).alias("resent"),
+            (~F.min("lo").eqNullSafe(F.max("hi"))).alias("changed"),
         )
         frames.append(
-            per_key.join(versions, key).agg(
+            per_key.agg(
                 F.sum("rows").cast("bigint").alias("rows"),
                 F.count(F.lit(1)).alias("keys"),
-                F.count(F.when(F.col("batches") > 1, 1)).alias("resent_keys"),
-                F.count(F.when(F.col("versions") > 1, 1)).alias("changed_keys"),
+                F.count(F.when(F.col("resent"), 1)).alias("resent_keys"),
+                F.count(F.when(F.col("changed"), 1)).alias("changed_keys"),
                 F.sum("duplicates").cast("bigint").alias("duplicate_lines"),
             ).select(F.lit(name).alias("table_name"), "*")
         )

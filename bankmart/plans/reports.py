@@ -301,31 +301,29 @@ def negative_balance_spells(stg_transactions: DataFrame, width: int = DEFAULT_WI
 def account_activity_summary(dim_account: DataFrame, stg_transactions: DataFrame) -> DataFrame:
     """Per account: postings, first and last dates, active days and the longest idle gap.
 
-    Postings are first reduced to one row per account and day, so the gap
-    window holds at most one row per calendar day for any account.
+    Postings are first counted per account and day (undated ones in a null
+    day), so the gap window holds at most one row per calendar day of an
+    account; the per-account totals are then read off the same partitions.
     """
-    counts = stg_transactions.groupBy("account_id").agg(F.count(F.lit(1)).alias("postings"))
-    days = (
-        stg_transactions.where(F.col("transaction_date").isNotNull())
-        .select("account_id", F.col("transaction_date").alias("day"))
-        .distinct()
+    per_day = stg_transactions.groupBy("account_id", F.col("transaction_date").alias("day")).agg(
+        F.count(F.lit(1)).alias("n")
     )
     gap = F.datediff(
         F.col("day"), F.lag("day").over(Window.partitionBy("account_id").orderBy("day"))
     )
     spans = (
-        days.withColumn("gap", gap)
+        per_day.withColumn("gap", gap)
         .groupBy("account_id")
         .agg(
+            F.sum("n").alias("postings"),
             F.min("day").alias("first_posting"),
             F.max("day").alias("last_posting"),
-            F.count(F.lit(1)).alias("active_days"),
+            F.count("day").alias("active_days"),
             F.max("gap").cast("int").alias("longest_gap_days"),
         )
     )
     return (
         dim_account.select("account_id")
-        .join(counts, "account_id", "left")
         .join(spans, "account_id", "left")
         .select(
             "account_id",
@@ -408,9 +406,11 @@ def card_spend_by_card_type(
 def daily_balance_filled(stg_transactions: DataFrame) -> DataFrame:
     """Every calendar day of each account's active span with the last known balance.
 
-    Postings are reduced to one row per account and day (the highest id with
-    a balance), so each account's series has at most one row per calendar
-    day; the carried balance is a running maximum of (id, balance) by day.
+    Postings are reduced to one row per account and posting day (the highest
+    id with a balance). One window per account, holding at most one row per
+    calendar day, carries the running (id, balance) maximum and the next
+    posting day; each posting day then expands into itself and the idle days
+    up to the next one.
     """
     dated = stg_transactions.where(F.col("transaction_date").isNotNull())
     with_balance = F.when(
@@ -420,21 +420,22 @@ def daily_balance_filled(stg_transactions: DataFrame) -> DataFrame:
             F.col("account_balance_after_transaction").alias("balance"),
         ),
     )
-    per_day = dated.groupBy("account_id", F.col("transaction_date").alias("day")).agg(
-        F.max(with_balance).alias("last"), F.max(F.lit(True)).alias("posted")
-    )
-    spans = per_day.groupBy("account_id").agg(
-        F.min("day").alias("first_day"), F.max("day").alias("last_day")
-    )
-    calendar = spans.select(
-        "account_id", F.explode(F.sequence("first_day", "last_day")).alias("day")
-    )
-    upto = Window.partitionBy("account_id").orderBy("day").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    per_day = dated.groupBy("account_id", F.col("transaction_date").alias("posted_day")).agg(
+        F.max(with_balance).alias("last")
     )
-    return calendar.join(per_day, ["account_id", "day"], "left").select(
+    by_day = Window.partitionBy("account_id").orderBy("posted_day")
+    carried = per_day.select(
         "account_id",
-        "day",
-        F.max("last").over(upto).getField("balance").alias("closing_balance"),
-        F.coalesce("posted", F.lit(False)).alias("posted"),
+        "posted_day",
+        F.max("last").over(by_day.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        .getField("balance").alias("closing_balance"),
+        F.lead("posted_day").over(by_day).alias("next_day"),
+    )
+    days = F.sequence(
+        F.col("posted_day"), F.coalesce(F.date_sub(F.col("next_day"), 1), F.col("posted_day"))
+    )
+    return carried.select(
+        "account_id", F.explode(days).alias("day"), "closing_balance", "posted_day"
+    ).select(
+        "account_id", "day", "closing_balance", (F.col("day") == F.col("posted_day")).alias("posted")
     )
