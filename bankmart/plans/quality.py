@@ -74,20 +74,25 @@ def current_rows(raw: RawTables, name: str) -> DataFrame:
 
 
 def orphan_references(raw: RawTables) -> DataFrame:
-    """Rows whose foreign key points at nothing among the parent's current rows."""
+    """Rows whose foreign key points at nothing among the parent's current rows.
+
+    The missing values are found first among the distinct child values (a
+    small, partially aggregated set), and only then are the child rows that
+    hold them fetched, so the large child tables are not shuffled against
+    their parents.
+    """
     frames = []
     for child, column, parent, parent_key in REFERENCES:
         child_key = RAW_LOG_KEYS[child]
-        kids = current_rows(raw, child).where(F.col(column).isNotNull()).select(
-            F.col(child_key).cast("string").alias("child_key"), F.col(column).alias("_ref")
-        )
-        parents = current_rows(raw, parent).select(F.col(parent_key).alias("_ref")).distinct()
+        kids = current_rows(raw, child).where(F.col(column).isNotNull())
+        parents = current_rows(raw, parent).select(F.col(parent_key).alias(column))
+        missing = kids.select(column).distinct().join(parents, column, "left_anti")
         frames.append(
-            kids.join(parents, "_ref", "left_anti").select(
+            kids.join(missing, column, "left_semi").select(
                 F.lit(child).alias("child_table"),
-                "child_key",
+                F.col(child_key).cast("string").alias("child_key"),
                 F.lit(column).alias("ref_column"),
-                F.col("_ref").cast("string").alias("ref_value"),
+                F.col(column).cast("string").alias("ref_value"),
             )
         )
     return _union(frames)

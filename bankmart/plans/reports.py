@@ -198,14 +198,18 @@ def client_age_at_account_opening(
 
 def loan_payment_burden(stg_loans: DataFrame, stg_transactions: DataFrame) -> DataFrame:
     """Running loans: monthly payment against the account's average monthly credits."""
-    dated = stg_transactions.where(F.col("transaction_date").isNotNull())
+    running = stg_loans.where(F.col("loan_status_update").isin(*codes.RUNNING_STATUSES))
+    # Only accounts with a running loan are aggregated; the loan accounts are
+    # a small set, so the reduction happens before any posting is shuffled.
+    dated = stg_transactions.where(F.col("transaction_date").isNotNull()).join(
+        running.select("account_id").distinct(), "account_id", "left_semi"
+    )
     per_account = dated.groupBy("account_id").agg(
         F.countDistinct(month_start(F.col("transaction_date"))).alias("active_months"),
         F.sum(
             F.when(F.col("transaction_type") == codes.CREDIT, F.col("transaction_amount"))
         ).alias("credits"),
     )
-    running = stg_loans.where(F.col("loan_status_update").isin(*codes.RUNNING_STATUSES))
     joined = running.join(per_account, "account_id", "left")
     months = F.coalesce(F.col("active_months"), F.lit(0)).cast("bigint")
     avg = F.when(
