@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from bankmart.functions import codes
 from bankmart.functions.expressions import money_sum, month_start, zero_if_null
 from bankmart.operators.owners import attach_owner
-from bankmart.operators.sequences import DEFAULT_WIDTH, previous_row, running_max
+from bankmart.operators.sequences import DEFAULT_WIDTH, running_max
 
 def monthly_account_turnover(stg_transactions: DataFrame) -> DataFrame:
     """Monthly statement totals per account; undated postings form a null-month row."""
@@ -261,32 +261,23 @@ def partner_bank_flows(stg_transactions: DataFrame) -> DataFrame:
 def negative_balance_spells(stg_transactions: DataFrame, width: int = DEFAULT_WIDTH) -> DataFrame:
     """Maximal runs of consecutive postings (by id) that left an account overdrawn.
 
-    A posting opens a spell when it is overdrawn and the previous one was not.
-    Each overdrawn posting belongs to the spell opened by the latest opening
-    posting at or before it, found with a chunked running maximum, so a busy
-    account is scanned in parallel pieces.
+    Every posting that is not overdrawn (a null balance included) ends a
+    run, so all postings of one spell share the id of the latest such
+    posting before them (null for a spell at the start of an account). That
+    key is a running maximum per account, computed as a chunked scan so a
+    busy account is split into parallel pieces; spells are then a grouped
+    aggregate with partial aggregation.
     """
-    neg = F.coalesce(F.col("account_balance_after_transaction") < 0, F.lit(False))
+    overdrawn = F.coalesce(F.col("account_balance_after_transaction") < 0, F.lit(False))
     rows = stg_transactions.select(
         "account_id",
         "transaction_id",
         "transaction_date",
         "account_balance_after_transaction",
-        neg.alias("overdrawn"),
-    )
-    with_prev = previous_row(rows, "account_id", "transaction_id", ["overdrawn"], width=width)
-    opens = with_prev.withColumn(
-        "_open",
-        F.when(
-            F.col("overdrawn") & ~F.coalesce(F.col("prev_overdrawn"), F.lit(False)),
-            F.col("transaction_id"),
-        ),
-    )
-    tagged = running_max(
-        opens.select("account_id", "transaction_id", "transaction_date",
-                     "account_balance_after_transaction", "overdrawn", "_open"),
-        "account_id", "transaction_id", "_open", "spell", width=width,
+        overdrawn.alias("overdrawn"),
+        F.when(~overdrawn, F.col("transaction_id")).alias("_breaker"),
     )
+    tagged = running_max(rows, "account_id", "transaction_id", "_breaker", "spell", width=width)
     return (
         tagged.where(F.col("overdrawn"))
         .groupBy("account_id", "spell")
