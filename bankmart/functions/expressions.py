@@ -67,6 +67,13 @@ def birth_date(birth_number: Column, century: str = "19") -> Column:
     return F.when(parts_ok, F.try_to_date(text, "yyyyMMdd"))
 
 
+def decode_birth_number(birth_number: Column) -> Column:
+    """Struct of ``sex`` and ``date_of_birth`` decoded from a birth number."""
+    return F.struct(
+        birth_sex(birth_number).alias("sex"), birth_date(birth_number).alias("date_of_birth")
+    )
+
+
 def money_sum(col: Column) -> Column:
     """Exact decimal sum with the result type used by every mart."""
     return F.sum(col).cast("decimal(38,2)")
