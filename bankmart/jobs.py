@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from bankmart.plans import estimates, history, loan_model, quality, refresh, reports, staging
 from bankmart.plans.models import Models
-from bankmart.plans.publish import publish_table
+from bankmart.plans.publish import ANALYTICS_DB, publish_table
 from bankmart.session import source_warehouse
 from bankmart.sources import archives, loader
 from bankmart.sources.tables import RawTables
@@ -78,8 +78,14 @@ def stg_transactions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- marts (each replaces its stored table) -----------------------------------
 
+def _mart_location(spark: SparkSession, tables_dir: str, name: str) -> str:
+    return f"{source_warehouse(spark, tables_dir)}/{ANALYTICS_DB}/{name}"
+
+
 def _mart(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    return publish_table(getattr(_models(spark, tables_dir), name), name)
+    """Build one mart and replace its stored table in the source's warehouse folder."""
+    df = getattr(_models(spark, tables_dir), name)
+    return publish_table(df, name, location=_mart_location(spark, tables_dir, name))
 
 
 def dim_account(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -327,7 +333,9 @@ def load_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rebuild all staging views, dimensions and facts; one summary row per model."""
-    summary = refresh.build_marts(_models(spark, tables_dir))
+    summary = refresh.build_marts(
+        _models(spark, tables_dir), location=f"{source_warehouse(spark, tables_dir)}/{ANALYTICS_DB}"
+    )
     return spark.createDataFrame(summary, refresh.SUMMARY_SCHEMA)
 
 

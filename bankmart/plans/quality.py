@@ -154,8 +154,9 @@ def redelivery_summary(raw: RawTables) -> DataFrame:
     """Per raw log: rows, keys, keys re-sent in later batches, keys whose values changed,
     and lines loaded twice.
 
-    One shuffle per log, by key: lines are counted per (key, batch, line) on
-    the key's partition, then per key. A key was re-sent when its earliest and
+    Lines are counted per (key, batch, line), then per key, both with
+    map-side partial aggregation, so copies of a line collapse before any
+    shuffle however many there are. A key was re-sent when its earliest and
     latest batch differ, and changed when the smallest and largest of its
     value rows differ (compared null-safely), so no distinct sets are built.
     """
@@ -163,10 +164,8 @@ def redelivery_summary(raw: RawTables) -> DataFrame:
     for name, key in RAW_LOG_KEYS.items():
         df = raw.get(name)
         content = F.struct(*[c for c in df.columns if c not in (key, "loaded_at", "line_no")])
-        per_line = (
-            df.repartition(key)
-            .groupBy(key, "loaded_at", "line_no")
-            .agg(F.count(F.lit(1)).alias("n"), F.min(content).alias("lo"), F.max(content).alias("hi"))
+        per_line = df.groupBy(key, "loaded_at", "line_no").agg(
+            F.count(F.lit(1)).alias("n"), F.min(content).alias("lo"), F.max(content).alias("hi")
         )
         per_key = per_line.groupBy(key).agg(
             F.sum("n").alias("rows"),

@@ -21,17 +21,42 @@ SESSION_DEFAULTS = {
 }
 
 
+# Settings for a large cluster reading tens of terabytes: many initial
+# shuffle partitions that adaptive execution coalesces towards the advisory
+# size, scan splits of 512 MiB, skew splitting above 1 GiB, and adaptive
+# broadcast of join sides measured under 256 MiB. Memory per task then
+# stays near the advisory size whatever the input grows to.
+CLUSTER_SETTINGS = {
+    "spark.sql.shuffle.partitions": "20000",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
+    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
+    "spark.sql.files.maxPartitionBytes": "512m",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1g",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "256m",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.parquet.filterPushdown": "true",
+}
+
+
 def build_session(
     app_name: str = "bankmart",
     master: str | None = None,
     shuffle_partitions: int | None = None,
     extra: dict[str, str] | None = None,
+    cluster: bool = False,
 ) -> SparkSession:
-    """Create (or reuse) a session with the settings the jobs expect."""
+    """Create (or reuse) a session with the settings the jobs expect.
+
+    ``cluster=True`` adds :data:`CLUSTER_SETTINGS` for large inputs: joins
+    are then broadcast only by adaptive execution after measuring a side,
+    never from planner estimates.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
     conf = dict(SESSION_DEFAULTS)
+    if cluster:
+        conf.update(CLUSTER_SETTINGS)
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
