@@ -285,7 +285,7 @@ def unknown_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # Reporting moment of the standard point-in-time district report (mid-1996,
 # inside the posting period).
-DISTRICT_REPORT_AS_OF = dt.datetime(1996, 7, 1, 0, 0, 0)
+DISTRICT_REPORT_AS_OF = dt.datetime(1996, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
 def dim_client_district_historical(spark: SparkSession, tables_dir: str) -> DataFrame:

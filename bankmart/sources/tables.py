@@ -47,6 +47,9 @@ class RawTables:
     """Lazy accessor for the raw tables under one folder."""
 
     def __init__(self, spark: SparkSession, tables_dir: str):
+        # Load stamps are UTC instants; calendar dates and batch names taken
+        # from them must not depend on the caller's time zone.
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
         self.spark = spark
         self.tables_dir = tables_dir
 
