@@ -14,14 +14,21 @@ from pyspark.sql import functions as F
 
 from bankmart.functions.expressions import parse_yymmdd
 from bankmart.operators.latest import batch_versions, latest_by_key
-from bankmart.streaming.epochs import EPOCH, EpochLog, read_landing, run_until_caught_up
+from bankmart.streaming.epochs import (
+    EPOCH,
+    EpochLog,
+    key_range,
+    parts_of,
+    read_landing,
+    run_until_caught_up,
+)
 
 LATE_DDL = "trans_id bigint, account_id string, posting_date date, loaded_at timestamp, lag_days int"
-SEEN_IDS_DDL = "trans_id bigint"
+SEEN_IDS_DDL = "trans_id bigint, id_range bigint"
 MAX_DATE_DDL = "batch_at timestamp, latest_date date"
-STATUS_DDL = "loan_id bigint, loaded_at timestamp, status string"
+STATUS_DDL = "loan_id bigint, loaded_at timestamp, status string, id_range bigint"
 EVENT_DDL = "loan_id bigint, loaded_at timestamp, previous_status string, new_status string"
-KEY_DDL = "table_name string, key string, first_seen timestamp"
+KEY_DDL = "table_name string, key string, first_seen timestamp, key_range bigint"
 METRIC_DDL = (
     "table_name string, loaded_at timestamp, rows bigint, new_keys bigint, resent_keys bigint, "
     "duplicate_lines bigint"
@@ -41,15 +48,22 @@ def late_posting_alerts(
     running maximum is carried across micro-batches as state.
     """
     late = EpochLog(spark, f"{work_dir}/late", LATE_DDL)
-    seen = EpochLog(spark, f"{work_dir}/seen", SEEN_IDS_DDL)
+    seen = EpochLog(spark, f"{work_dir}/seen", SEEN_IDS_DDL, part="id_range")
     high = EpochLog(spark, f"{work_dir}/latest_date", MAX_DATE_DDL)
 
     def process(batch: DataFrame, epoch: int) -> None:
         w = Window.partitionBy("trans_id").orderBy(F.col("loaded_at").asc(), F.col("line_no").desc())
-        first = (
+        arrivals = (
             batch.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
-            .join(seen.read(before=epoch), "trans_id", "left_anti")
-            .select("trans_id", "account_id", "loaded_at", parse_yymmdd(F.col("date")).alias("posting_date"))
+            .withColumn("id_range", key_range(F.col("trans_id")))
+            .persist()
+        )
+        # Only the id ranges this batch touches are read from the seen ids.
+        known = seen.read(before=epoch, parts=parts_of(arrivals, "id_range")).select("trans_id")
+        first = (
+            arrivals.join(known, "trans_id", "left_anti")
+            .select("trans_id", "account_id", "loaded_at", "id_range",
+                    parse_yymmdd(F.col("date")).alias("posting_date"))
             .persist()
         )
         carried = high.read(before=epoch).agg(F.max("latest_date").alias("d")).collect()[0]["d"]
@@ -76,9 +90,10 @@ def late_posting_alerts(
             )
         )
         late.write(epoch, flagged)
-        seen.write(epoch, first.select("trans_id"))
+        seen.write(epoch, first.select("trans_id", "id_range"))
         high.write(epoch, per_batch.select(F.col("loaded_at").alias("batch_at"), F.col("batch_latest").alias("latest_date")))
         first.unpersist()
+        arrivals.unpersist()
 
     run_until_caught_up(
         read_landing(spark, landing_dir, schema, max_files_per_trigger), process, f"{work_dir}/checkpoint"
@@ -90,15 +105,20 @@ def loan_status_change_events(
     spark: SparkSession, landing_dir: str, work_dir: str, schema, max_files_per_trigger: int = 16
 ) -> DataFrame:
     """One event each time a loan's current status code changes from one batch to the next."""
-    state = EpochLog(spark, f"{work_dir}/status", STATUS_DDL)
+    state = EpochLog(spark, f"{work_dir}/status", STATUS_DDL, part="id_range")
     events = EpochLog(spark, f"{work_dir}/events", EVENT_DDL)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        per_batch = batch_versions(batch, "loan_id").select("loan_id", "loaded_at", "status")
-        known = latest_by_key(
-            state.read(before=epoch).withColumn("line_no", F.lit(0)), "loan_id"
-        ).select("loan_id", "loaded_at", "status", F.lit(True).alias("_seed"))
-        timeline = per_batch.withColumn("_seed", F.lit(False)).unionByName(
+        per_batch = (
+            batch_versions(batch, "loan_id")
+            .select("loan_id", "loaded_at", "status", key_range(F.col("loan_id")).alias("id_range"))
+            .persist()
+        )
+        stored = state.read(before=epoch, parts=parts_of(per_batch, "id_range"))
+        known = latest_by_key(stored.withColumn("line_no", F.lit(0)), "loan_id").select(
+            "loan_id", "loaded_at", "status", F.lit(True).alias("_seed")
+        )
+        timeline = per_batch.drop("id_range").withColumn("_seed", F.lit(False)).unionByName(
             known.join(per_batch.select("loan_id").distinct(), "loan_id", "left_semi")
         )
         w = Window.partitionBy("loan_id").orderBy("loaded_at")
@@ -110,6 +130,7 @@ def loan_status_change_events(
         )
         events.write(epoch, changes)
         state.write(epoch, latest_by_key(per_batch.withColumn("line_no", F.lit(0)), "loan_id"))
+        per_batch.unpersist()
 
     run_until_caught_up(
         read_landing(spark, landing_dir, schema, max_files_per_trigger), process, f"{work_dir}/checkpoint"
@@ -139,7 +160,7 @@ def batch_load_metrics(
     logs are read as one stream of (table, key, batch, line) rows, with the
     first batch of every key kept as state.
     """
-    keys = EpochLog(spark, f"{work_dir}/keys", KEY_DDL)
+    keys = EpochLog(spark, f"{work_dir}/keys", KEY_DDL, part="key_range")
     metrics = EpochLog(spark, f"{work_dir}/metrics", METRIC_DDL)
     streams = [
         key_lines(read_landing(spark, landing, schema, max_files_per_trigger), name, key)
@@ -149,17 +170,21 @@ def batch_load_metrics(
 
     def process(batch: DataFrame, epoch: int) -> None:
         per_line = batch.groupBy("table_name", "key", "loaded_at", "line_no").agg(F.count(F.lit(1)).alias("n"))
-        per_key = per_line.groupBy("table_name", "key", "loaded_at").agg(
-            F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("dupes")
+        per_key = (
+            per_line.groupBy("table_name", "key", "loaded_at")
+            .agg(F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("dupes"))
+            .withColumn("key_range", key_range(F.col("key")))
+            .persist()
         )
-        earlier = keys.read(before=epoch).groupBy("table_name", "key").agg(F.min("first_seen").alias("known_from"))
+        stored = keys.read(before=epoch, parts=parts_of(per_key, "key_range"))
+        earlier = stored.groupBy("table_name", "key").agg(F.min("first_seen").alias("known_from"))
         in_batch_first = per_key.groupBy("table_name", "key").agg(F.min("loaded_at").alias("batch_first"))
         first_seen = in_batch_first.join(earlier, ["table_name", "key"], "left").select(
-            "table_name", "key",
+            "table_name", "key", key_range(F.col("key")).alias("key_range"),
             F.least(F.col("batch_first"), F.coalesce("known_from", F.col("batch_first"))).alias("first_seen"),
             F.col("known_from").isNull().alias("_is_new_key"),
         )
-        judged = per_key.join(first_seen, ["table_name", "key"])
+        judged = per_key.drop("key_range").join(first_seen.drop("key_range"), ["table_name", "key"])
         out = judged.groupBy("table_name", "loaded_at").agg(
             F.sum("rows").cast("bigint").alias("rows"),
             F.count(F.when(F.col("loaded_at") == F.col("first_seen"), 1)).alias("new_keys"),
@@ -167,7 +192,8 @@ def batch_load_metrics(
             F.sum("dupes").cast("bigint").alias("duplicate_lines"),
         )
         metrics.write(epoch, out)
-        keys.write(epoch, first_seen.where("_is_new_key").select("table_name", "key", "first_seen"))
+        keys.write(epoch, first_seen.where("_is_new_key").select("table_name", "key", "first_seen", "key_range"))
+        per_key.unpersist()
 
     run_until_caught_up(stream, process, f"{work_dir}/checkpoint")
     return (

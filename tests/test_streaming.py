@@ -83,3 +83,23 @@ def test_upsert_result_equals_batch_view(spark, tmp_path):
     out = upserts.stream_transaction_upserts(spark, landing, work, 2)
     expected = latest_by_key(spark.createDataFrame(rows, POSTING_SCHEMA), "trans_id")
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.collect()))
+
+
+def test_daily_balance_follows_postings_across_months_and_accounts(spark, tmp_path):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    links = spark.createDataFrame([(1, 1, "7", "OWNER"), (2, 1, "8", "OWNER")],
+                                  "disposition_id long, client_id long, account_id string, type string")
+    clients = spark.createDataFrame([(1, None, "F", 4, "x")],
+                                    "client_id long, date_of_birth date, sex string, district_id long, district_name string")
+    batches = [
+        [posting(1, "7", "960110", "10.00", day(0), 1), posting(2, "7", "960110", "1.00", day(0), 2)],
+        [posting(1, "7", "960305", "10.00", day(1), 1)],   # moves to March
+        [posting(1, "7", "960110", "12.00", day(2), 1)],   # moves back to January, new amount
+        [posting(2, "8", "960110", "1.00", day(3), 1)],    # moves to another account
+    ]
+    for i, rows in enumerate(batches):
+        land_file(spark, rows, POSTING_SCHEMA, landing, f"b{i}", i)
+    out = upserts.stream_daily_closing_balance(spark, landing, work, links, clients, 1).collect()
+    got = sorted((r["account_id"], r["accounting_date"], r["number_of_transactions"], r["absolute_transaction_value"])
+                 for r in out)
+    assert got == [("7", dt.date(1996, 1, 10), 1, D("12.00")), ("8", dt.date(1996, 1, 10), 1, D("1.00"))]
