@@ -409,3 +409,9 @@ def loan_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         m.stg_transactions, m.dim_disposition, m.dim_client, m.stg_districts,
     )
     return loan_model.train_and_score(features)
+
+
+def standing_order_executions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per standing order: matching withdrawals, months with an execution, first and last date."""
+    m = _models(spark, tables_dir)
+    return reports.standing_order_executions(m.permanent_orders, m.stg_transactions)

@@ -434,3 +434,55 @@ def daily_balance_filled(stg_transactions: DataFrame) -> DataFrame:
     ).select(
         "account_id", "day", "closing_balance", (F.col("day") == F.col("posted_day")).alias("posted")
     )
+
+
+def standing_order_executions(permanent_orders: DataFrame, stg_transactions: DataFrame) -> DataFrame:
+    """How often each standing order was carried out, read from the postings.
+
+    A posting executes an order when it is a withdrawal from the order's
+    account to the order's partner bank and account for exactly the order's
+    amount. Withdrawals are first reduced to one row per account, partner,
+    amount and month (partial aggregation), so the join to the orders moves
+    those rows rather than postings. One row per order; an order never
+    executed has 0 executions and null dates.
+    """
+    keys = ["account_id", "bank_to", "account_to", "amount"]
+    executed = (
+        stg_transactions.where(
+            (F.col("transaction_type") == codes.WITHDRAWAL)
+            & F.col("partner_account_id").isNotNull()
+            & (F.col("partner_account_id") != "")
+        )
+        .groupBy(
+            "account_id",
+            F.col("bank_code").alias("bank_to"),
+            F.col("partner_account_id").alias("account_to"),
+            F.col("transaction_amount").alias("amount"),
+            month_start(F.col("transaction_date")).alias("month"),
+        )
+        .agg(
+            F.count(F.lit(1)).alias("n"),
+            F.min("transaction_date").alias("first_day"),
+            F.max("transaction_date").alias("last_day"),
+        )
+    )
+    per_order = (
+        permanent_orders.select("order_id", *keys)
+        .join(executed, keys)
+        .groupBy("order_id")
+        .agg(
+            F.sum("n").alias("executions"),
+            F.min("first_day").alias("first_execution"),
+            F.max("last_day").alias("last_execution"),
+            F.count("month").alias("months_executed"),
+        )
+    )
+    return permanent_orders.select("order_id", "account_id", "amount").join(per_order, "order_id", "left").select(
+        "order_id",
+        "account_id",
+        "amount",
+        F.coalesce("executions", F.lit(0)).cast("bigint").alias("executions"),
+        F.coalesce("months_executed", F.lit(0)).cast("bigint").alias("months_executed"),
+        "first_execution",
+        "last_execution",
+    )
