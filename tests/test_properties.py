@@ -100,3 +100,30 @@ def test_two_owners_fan_out(spark):
                                               r["absolute_transaction_value"], r["net_transaction_value"])
         for r in marts.fact_daily_account_closing_balance(fact).collect()
     }
+
+
+def test_standing_order_executions_match_partner_and_amount(spark):
+    orders = spark.createDataFrame(
+        [(1, "7", "AB", "00456", D("250.00"), "SIPO"), (2, "7", "CD", "00999", D("10.00"), "UVER"),
+         (3, "8", "AB", "00456", None, "")],
+        "order_id long, account_id string, bank_to string, account_to string, amount decimal(18,2), k_symbol string",
+    )
+    postings = spark.createDataFrame(
+        [(1, "7", dt.date(1996, 1, 5), "withdrawal", D("250.00"), "AB", "00456"),
+         (2, "7", dt.date(1996, 1, 20), "withdrawal", D("250.00"), "AB", "00456"),
+         (3, "7", dt.date(1996, 2, 5), "withdrawal", D("250.00"), "AB", "00456"),
+         (4, "7", dt.date(1996, 3, 5), "withdrawal", D("251.00"), "AB", "00456"),   # other amount
+         (5, "7", dt.date(1996, 3, 5), "credit", D("250.00"), "AB", "00456"),       # not a withdrawal
+         (6, "9", dt.date(1996, 3, 5), "withdrawal", D("250.00"), "AB", "00456")],  # other account
+        "transaction_id long, account_id string, transaction_date date, transaction_type string, "
+        "transaction_amount decimal(18,2), bank_code string, partner_account_id string",
+    )
+    from bankmart.plans import reports
+
+    got = {r["order_id"]: (r["executions"], r["months_executed"], r["first_execution"], r["last_execution"])
+           for r in reports.standing_order_executions(orders, postings).collect()}
+    assert got == {
+        1: (3, 2, dt.date(1996, 1, 5), dt.date(1996, 2, 5)),
+        2: (0, 0, None, None),
+        3: (0, 0, None, None),
+    }
