@@ -15,6 +15,7 @@ a catch-up over thousands of batches are the same job.
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -29,6 +30,12 @@ class HistoryError(ValueError):
     """A snapshot run that would corrupt the history."""
 
 
+def as_utc(ts):
+    """A comparable instant: aware values as given, naive ones (as Spark returns
+    them) read in the local clock."""
+    return ts.astimezone(dt.timezone.utc)
+
+
 def _same(a: Sequence[Column], b: Sequence[Column]) -> Column:
     cond = F.lit(True)
     for x, y in zip(a, b):
@@ -106,7 +113,7 @@ def snapshot(
         latest = history.agg(
             F.max(F.greatest(F.col(VALID_FROM), F.coalesce(F.col(VALID_TO), F.col(VALID_FROM))))
         ).collect()[0][0]
-        if latest is not None and as_of < latest:
+        if latest is not None and as_utc(as_of) < as_utc(latest):
             raise HistoryError(f"as_of {as_of} is earlier than the stored history ({latest})")
     assert_unique(current, [key], "snapshot state")
     changes = current.withColumn(RUN_TIME, F.lit(as_of).cast("timestamp"))

@@ -98,9 +98,9 @@ class HistoryStore:
         """
         last = self.last_run()
         if last is not None:
-            if as_of < last[1]:
+            if scd2.as_utc(as_of) < scd2.as_utc(last[1]):
                 raise scd2.HistoryError(f"as_of {as_of} is earlier than the stored history ({last[1]})")
-            if as_of == last[1]:
+            if scd2.as_utc(as_of) == scd2.as_utc(last[1]):
                 return self.read()
         run = 1 if last is None else last[0] + 1
         current = state(as_of)

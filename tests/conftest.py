@@ -10,7 +10,6 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
 
-from bankmart.session import build_session  # noqa: E402
 
 
 def data_root() -> Path:
@@ -22,6 +21,8 @@ def data_root() -> Path:
 
 @pytest.fixture(scope="session")
 def spark():
+    from bankmart.session import build_session
+
     scratch = tempfile.mkdtemp(prefix="bankmart-test-")
     session = build_session(
         "bankmart-tests",

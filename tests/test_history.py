@@ -145,3 +145,18 @@ def test_loan_history_fails_on_two_owners(spark):
     clients = spark.createDataFrame([(1, "x", 1, T1, 1), (2, "x", 1, T1, 1)], CLIENT_SCHEMA)
     with pytest.raises(scd2.HistoryError):
         history.fact_loan_event(loans, links, clients).collect()
+
+
+def test_store_accepts_aware_and_naive_times(spark, tmp_path):
+    clients = spark.createDataFrame([(1, "x", 1, T1, 1)], CLIENT_SCHEMA)
+    d = districts(spark)
+    store = HistoryStore(spark, str(tmp_path / "tz"))
+
+    def state(t):
+        return history.client_snapshot_state(clients, d, t)
+
+    store.advance(T1, state, "client_id", ["district_id"], history.CLIENT_VALUES)
+    aware = T1.replace(tzinfo=dt.timezone.utc)
+    assert store.advance(aware, state, "client_id", ["district_id"], history.CLIENT_VALUES).count() == 1
+    with pytest.raises(scd2.HistoryError):
+        store.advance(aware - dt.timedelta(days=1), state, "client_id", ["district_id"], history.CLIENT_VALUES)

@@ -65,7 +65,10 @@ def test_daily_balance_revises_corrected_days(spark, tmp_path):
 
 def test_loan_events_do_not_repeat_after_restart(spark, tmp_path):
     landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
-    loan = lambda status, n, line: (1, "7", "960101", D("1.00"), 12, D("1.00"), status, day(n), line)
+
+    def loan(status, n, line):
+        return (1, "7", "960101", D("1.00"), 12, D("1.00"), status, day(n), line)
+
     land_file(spark, [loan("C", 0, 1), loan("C", 1, 1)], LOAN_SCHEMA, landing, "b0", 0)
     schema = spark.read.parquet(os.path.join(landing, "b0")).schema
     monitors.loan_status_change_events(spark, landing, work, schema, 1).collect()
