@@ -56,7 +56,6 @@ def late_posting_alerts(
         arrivals = (
             batch.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1)
             .withColumn("id_range", key_range(F.col("trans_id")))
-            .persist()
         )
         # Only the id ranges this batch touches are read from the seen ids.
         known = seen.read(before=epoch, parts=parts_of(arrivals, "id_range")).select("trans_id")
@@ -64,7 +63,6 @@ def late_posting_alerts(
             arrivals.join(known, "trans_id", "left_anti")
             .select("trans_id", "account_id", "loaded_at", "id_range",
                     parse_yymmdd(F.col("date")).alias("posting_date"))
-            .persist()
         )
         carried = high.read(before=epoch).agg(F.max("latest_date").alias("d")).collect()[0]["d"]
         per_batch = (
@@ -92,8 +90,6 @@ def late_posting_alerts(
         late.write(epoch, flagged)
         seen.write(epoch, first.select("trans_id", "id_range"))
         high.write(epoch, per_batch.select(F.col("loaded_at").alias("batch_at"), F.col("batch_latest").alias("latest_date")))
-        first.unpersist()
-        arrivals.unpersist()
 
     run_until_caught_up(
         read_landing(spark, landing_dir, schema, max_files_per_trigger), process, f"{work_dir}/checkpoint"
@@ -112,7 +108,6 @@ def loan_status_change_events(
         per_batch = (
             batch_versions(batch, "loan_id")
             .select("loan_id", "loaded_at", "status", key_range(F.col("loan_id")).alias("id_range"))
-            .persist()
         )
         stored = state.read(before=epoch, parts=parts_of(per_batch, "id_range"))
         known = latest_by_key(stored.withColumn("line_no", F.lit(0)), "loan_id").select(
@@ -130,7 +125,6 @@ def loan_status_change_events(
         )
         events.write(epoch, changes)
         state.write(epoch, latest_by_key(per_batch.withColumn("line_no", F.lit(0)), "loan_id"))
-        per_batch.unpersist()
 
     run_until_caught_up(
         read_landing(spark, landing_dir, schema, max_files_per_trigger), process, f"{work_dir}/checkpoint"
@@ -174,7 +168,6 @@ def batch_load_metrics(
             per_line.groupBy("table_name", "key", "loaded_at")
             .agg(F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("dupes"))
             .withColumn("key_range", key_range(F.col("key")))
-            .persist()
         )
         stored = keys.read(before=epoch, parts=parts_of(per_key, "key_range"))
         earlier = stored.groupBy("table_name", "key").agg(F.min("first_seen").alias("known_from"))
@@ -193,7 +186,6 @@ def batch_load_metrics(
         )
         metrics.write(epoch, out)
         keys.write(epoch, first_seen.where("_is_new_key").select("table_name", "key", "first_seen", "key_range"))
-        per_key.unpersist()
 
     run_until_caught_up(stream, process, f"{work_dir}/checkpoint")
     return (
