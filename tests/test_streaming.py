@@ -106,3 +106,16 @@ def test_daily_balance_follows_postings_across_months_and_accounts(spark, tmp_pa
     got = sorted((r["account_id"], r["accounting_date"], r["number_of_transactions"], r["absolute_transaction_value"])
                  for r in out)
     assert got == [("7", dt.date(1996, 1, 10), 1, D("12.00")), ("8", dt.date(1996, 1, 10), 1, D("1.00"))]
+
+
+def test_compacted_table_reads_the_same(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(upserts, "COMPACT_EVERY", 2)
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    rows = [posting(i % 4, "7", "960101", f"{i}.00", day(i // 2), i) for i in range(10)]
+    for b in range(5):
+        land_file(spark, [r for r in rows if r[10] == day(b)], POSTING_SCHEMA, landing, f"b{b}", b)
+    out = upserts.stream_transaction_upserts(spark, landing, work, 1)
+    expected = latest_by_key(spark.createDataFrame(rows, POSTING_SCHEMA), "trans_id")
+    assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.collect()))
+    bases = sorted(os.listdir(os.path.join(work, "target", "bases")))
+    assert [b for b in bases if b.startswith("epoch=")] == ["epoch=1", "epoch=3"]
