@@ -415,3 +415,9 @@ def standing_order_executions(spark: SparkSession, tables_dir: str) -> DataFrame
     """Per standing order: matching withdrawals, months with an execution, first and last date."""
     m = _models(spark, tables_dir)
     return reports.standing_order_executions(m.permanent_orders, m.stg_transactions)
+
+
+def loan_repayment_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per loan and scheduled month: payment due, loan payments posted, running arrears."""
+    m = _models(spark, tables_dir)
+    return reports.loan_repayment_schedule(m.stg_loans, m.stg_transactions)

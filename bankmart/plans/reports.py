@@ -486,3 +486,51 @@ def standing_order_executions(permanent_orders: DataFrame, stg_transactions: Dat
         "first_execution",
         "last_execution",
     )
+
+
+LOAN_PAYMENT = "loan payment"
+
+
+def loan_repayment_schedule(stg_loans: DataFrame, stg_transactions: DataFrame) -> DataFrame:
+    """Each loan's months after its grant, up to its duration: payment due, paid, running arrears.
+
+    ``paid`` sums the account's withdrawals marked as loan payments in that
+    month (0.00 when there are none); ``arrears`` is the running total of due
+    minus paid since the grant. Payments are reduced to one row per account
+    and month before the join, and each loan contributes at most its duration
+    in rows, so the running total is a window over a bounded series.
+    """
+    payments = (
+        stg_transactions.where(
+            (F.col("transaction_characterisation") == LOAN_PAYMENT)
+            & (F.col("transaction_type") == codes.WITHDRAWAL)
+            & F.col("transaction_date").isNotNull()
+        )
+        .groupBy("account_id", month_start(F.col("transaction_date")).alias("month"))
+        .agg(F.sum("transaction_amount").alias("paid"))
+    )
+    schedule = stg_loans.where(
+        F.col("date_granted").isNotNull() & (F.col("loan_duration_months") > 0)
+    ).select(
+        "loan_id",
+        "account_id",
+        F.col("monthly_payments_amount").alias("due"),
+        F.explode(
+            F.transform(
+                F.sequence(F.lit(1), F.col("loan_duration_months").cast("int")),
+                lambda k: F.add_months(F.trunc("date_granted", "month"), k),
+            )
+        ).alias("month"),
+    )
+    joined = schedule.join(payments, ["account_id", "month"], "left").withColumn(
+        "paid", zero_if_null(F.col("paid").cast("decimal(38,2)"))
+    )
+    upto = Window.partitionBy("loan_id").orderBy("month").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return joined.select(
+        "loan_id",
+        "account_id",
+        "month",
+        F.col("due").cast("decimal(18,2)").alias("due"),
+        F.col("paid").cast("decimal(38,2)").alias("paid"),
+        F.sum(F.coalesce(F.col("due"), F.lit(0)) - F.col("paid")).over(upto).cast("decimal(38,2)").alias("arrears"),
+    )
