@@ -127,3 +127,29 @@ def test_standing_order_executions_match_partner_and_amount(spark):
         2: (0, 0, None, None),
         3: (0, 0, None, None),
     }
+
+
+def test_loan_repayment_schedule_on_built_rows(spark):
+    from bankmart.plans import reports
+
+    loans = spark.createDataFrame(
+        [(1, dt.date(1996, 1, 15), "7", D("300.00"), 3, D("100.00"), "running contract, OK so far"),
+         (2, None, "8", D("100.00"), 12, D("10.00"), None)],  # no grant date: no schedule
+        "loan_id long, date_granted date, account_id string, amount_granted decimal(18,2), "
+        "loan_duration_months long, monthly_payments_amount decimal(18,2), loan_status_update string",
+    )
+    postings = spark.createDataFrame(
+        [(1, "7", dt.date(1996, 2, 10), "withdrawal", D("100.00"), "loan payment"),
+         (2, "7", dt.date(1996, 4, 10), "withdrawal", D("150.00"), "loan payment"),   # catches up
+         (3, "7", dt.date(1996, 4, 11), "withdrawal", D("99.00"), "household"),      # not a loan payment
+         (4, "7", dt.date(1996, 5, 10), "withdrawal", D("50.00"), "loan payment")],  # after the schedule
+        "transaction_id long, account_id string, transaction_date date, transaction_type string, "
+        "transaction_amount decimal(18,2), transaction_characterisation string",
+    )
+    got = sorted((r["loan_id"], r["month"], r["due"], r["paid"], r["arrears"])
+                 for r in reports.loan_repayment_schedule(loans, postings).collect())
+    assert got == [
+        (1, dt.date(1996, 2, 1), D("100.00"), D("100.00"), D("0.00")),
+        (1, dt.date(1996, 3, 1), D("100.00"), D("0.00"), D("100.00")),
+        (1, dt.date(1996, 4, 1), D("100.00"), D("150.00"), D("50.00")),
+    ]
