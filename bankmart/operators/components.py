@@ -1,14 +1,14 @@
-"""Connected components of a bipartite graph (members linked through shared items).
-
-Label propagation: every member starts with its own id as label; each round
-an item takes the smallest label among its members, then each member takes
-the smallest label among its items. Labels only decrease, and after as many
-rounds as the longest chain of links every member holds the smallest id of
-its component. Each round is two grouped minimums and two equi-joins on
-single-row-per-key tables, so a hot item costs one partial aggregate, never
-a list of its members or pairs of them. Labels are checkpointed to the shared
-folder each round, so lineage stays short and a lost executor recomputes one
-round, not all of them.
+"""Connected components by repeated contraction.
+
+Every node hooks onto its smallest neighbour if that is smaller than itself,
+and chains of hooks are followed to their end by doubling. Edges are then
+redrawn between the ends and those inside one group fall away. A node that has
+neighbours left is hooked or hooked onto, so at least half of such nodes
+disappear each time: the number of rounds grows with the logarithm of the
+input, also for long chains. Steps are grouped minimums and equi-joins over
+tables with one row per node, so a hot node costs one partial aggregate.
+Each round is checkpointed to the shared folder, so a lost executor recomputes
+one round, not all of them.
 """
 
 from __future__ import annotations
@@ -19,35 +19,42 @@ from pyspark.sql import functions as F
 from bankmart.session import shared_root
 
 
-def connected_components(
-    links: DataFrame, member: str, item: str, max_rounds: int = 200
-) -> DataFrame:
-    """One row per member with ``component``: the smallest member id in its component."""
-    spark = links.sparkSession
-    shared_root(spark)  # ensures a checkpoint folder
-    edges = links.select(member, item).where(F.col(member).isNotNull() & F.col(item).isNotNull()).distinct()
-    edges = edges.checkpoint(eager=True)
-    labels = edges.select(member).distinct().withColumn("component", F.col(member)).checkpoint(eager=True)
-    for _ in range(max_rounds):
-        item_labels = (
-            edges.join(labels, member)
-            .groupBy(item)
-            .agg(F.min("component").alias("item_component"))
-        )
-        updated = (
-            edges.join(item_labels, item)
-            .groupBy(member)
-            .agg(F.min("item_component").alias("component"))
-            .checkpoint(eager=True)
-        )
-        changed = (
-            updated.alias("n")
-            .join(labels.alias("o"), member)
-            .where(F.col("n.component") < F.col("o.component"))
-            .limit(1)
-            .count()
+def component_labels(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component`` (smallest node reachable) for every node of ``edges`` (``a``, ``b``).
+
+    Direction, repeated edges and edges from a node to itself do not matter;
+    edges with a null end are left out.
+    """
+    shared_root(edges.sparkSession)  # ensures a checkpoint folder
+    edges = edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    edges = edges.union(edges.select("b", "a")).distinct().checkpoint()
+    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
+    edges = edges.where("a <> b")
+    while not edges.isEmpty():
+        hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("to"))
+        hooks = hooks.withColumn("to", F.least("node", "to")).checkpoint()
+        while True:
+            onward = hooks.select(F.col("node").alias("to"), F.col("to").alias("next"))
+            hooks = hooks.join(onward, "to").select("node", "to", "next").checkpoint()
+            done = hooks.where("next <> to").isEmpty()
+            hooks = hooks.select("node", F.col("next").alias("to"))
+            if done:
+                break
+        labels = (
+            labels.join(hooks.withColumnsRenamed({"node": "component"}), "component", "left")
+            .select("node", F.coalesce("to", "component").alias("component"))
+            .checkpoint()
         )
-        labels = updated
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+        for end in ("a", "b"):
+            moved = hooks.select(F.col("node").alias(end), "to")
+            edges = edges.join(moved, end).drop(end).withColumnRenamed("to", end).select("a", "b")
+        edges = edges.where("a <> b").distinct().checkpoint()
+    return labels
+
+
+def connected_components(links: DataFrame, member: str, item: str) -> DataFrame:
+    """One row per member with ``component``: the smallest member linked to it through shared items."""
+    links = links.select(member, item).where(F.col(member).isNotNull() & F.col(item).isNotNull())
+    first = links.groupBy(item).agg(F.min(member).alias("b"))
+    edges = links.join(first, item).select(F.col(member).alias("a"), "b")
+    return component_labels(edges).withColumnRenamed("node", member)
