@@ -2,11 +2,22 @@
 
 from __future__ import annotations
 
+import os
+from collections.abc import Iterator
+from pathlib import Path
+from zlib import crc32
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 
 from bankmart.llm.columns import word_count
+from bankmart.llm.labels import fold
+from bankmart.llm.language import identify_language
 from bankmart.llm.mixing import mix_sources
-from bankmart.session import shared_root
+from bankmart.llm.near_copies import near_copies
+from bankmart.llm.token_files import read_token_files, write_token_files
+from bankmart.llm.toxicity import toxicity
+from bankmart.session import new_work_dir, shared_root
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,3 +31,40 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     sized = docs.select("doc_id", "source", word_count(docs["text"]).alias("words"))
     mixed = mix_sources(sized, sized["words"])
     return mixed.select("document.doc_id", "size", "source_size", "target", "taken")
+
+
+def document_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Writes all documents to token files and returns place, length and checksum of each, as read back."""
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    path = new_work_dir(spark, "token-files")
+    tokenizer = Path(folder, "byte_bpe_50k.json").read_text(encoding="utf-8")
+    write_token_files(_table(spark, tables_dir, "documents"), path, tokenizer)
+
+    def check(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for docs in batches:
+            yield docs.drop(columns="ids").assign(ids_crc32=docs["ids"].map(crc32))
+
+    read = read_token_files(spark, path)
+    return read.mapInPandas(check, "doc_id long, start long, n_tokens long, ids_crc32 long")
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share at least 85 % of their five-word shingles."""
+    return near_copies(_table(spark, tables_dir, "documents"), percent=85)
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of all documents, learned from four fifths of the labels."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = fold("doc_id", 5) == 0
+    labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out)
+    found = toxicity(docs, docs.join(labels, "doc_id"))
+    return found.select("doc_id", held_out.alias("held_out"), "score", "predicted", "offending")
+
+
+def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The language of all documents, learned from three quarters of them."""
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = fold("doc_id", 4) == 2
+    found = identify_language(docs, docs.where(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
