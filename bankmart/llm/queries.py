@@ -17,6 +17,7 @@ from bankmart.llm.mixing import mix_sources
 from bankmart.llm.near_copies import near_copies
 from bankmart.llm.token_files import read_token_files, write_token_files
 from bankmart.llm.toxicity import toxicity
+from bankmart.llm.vectors import near_vectors
 from bankmart.session import new_work_dir, shared_root
 
 
@@ -68,3 +69,8 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = fold("doc_id", 4) == 2
     found = identify_language(docs, docs.where(~held_out))
     return found.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of vectors with a cosine of at least 0.95, whatever their labels."""
+    return near_vectors(_table(spark, tables_dir, "embeddings"))

@@ -4,8 +4,8 @@ Labels tell which documents are toxic, not where. Each sentence gets a score
 from its words, and a document is toxic unless all its sentences are clean:
 p = 1 - product of (1 - p of sentence) (noisy-or). Fitting this to the labels
 of documents teaches the sentence scores, which then point out the sentences.
-A word counts by itself and by its first letters, so that inflected forms of a
-known word are recognised.
+A word counts by its first letters, so that inflected forms of a known word are
+recognised.
 """
 
 from __future__ import annotations
@@ -23,14 +23,14 @@ from bankmart.llm.labels import labelled_sample
 
 SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*")
 TRIM = "\"'()[]{}<>|*#$%&,;:.!?-_"
-FEATURES, PREFIXES = 1 << 18, (4, 5, 6)
+FEATURES, PREFIXES = 1 << 18, (3, 4, 5)
 SAMPLE_ROWS = 3000  # documents of each label to learn from
 
 
 def word_features(word: str) -> list[int]:
-    """Places of a word's weights: the word itself and its beginnings. 0 stands for none."""
+    """Places of a word's weights, one for each of its beginnings or for a shorter word. 0 stands for none."""
     w = word.strip(TRIM).lower()
-    keys = [w + "$", *[w[:n] if len(w) >= n else "" for n in PREFIXES]] if w else [""] * (1 + len(PREFIXES))
+    keys = [w + "$" if 0 < len(w) < PREFIXES[0] else "", *[w[:n] if len(w) >= n else "" for n in PREFIXES]]
     return [crc32(k.encode("utf-8", "surrogatepass")) % (FEATURES - 1) + 1 if k else 0 for k in keys]
 
 
