@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import hashlib
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,34 +36,62 @@ class WordTokens(dict):
     """Serialized token ids of text, encoded word by word.
 
     Byte-level byte-pair encoding never joins characters across a blank
-    between two other characters, so a text's ids are those of its parts, cut
-    before such blanks. Each distinct part is encoded once while it is kept.
+    between two other characters, nor a letter with a mark after it other than
+    an apostrophe. So a text's ids are those of its words and the marks behind
+    them. Each distinct one is encoded once while it is kept.
     """
 
-    DOUBLE = re.compile(r"\s\s|^\s|\s$")
     CUT = re.compile(r"(?<=\S)(?= \S)")
+    MARKS = string.punctuation.replace("'", "")
 
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
-        self.type = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
-
-    def parts(self, text: str) -> list[str]:
-        if self.DOUBLE.search(text):
-            return self.CUT.split(text)
-        first, *rest = text.split(" ")
-        return [first, *[" " + x for x in rest]]
+        size = self.tokenizer.get_vocab_size()
+        self.type = np.dtype("<u2" if size <= 1 << 16 else "<u4")
+        # A token is written with one sign for each of its bytes.
+        self.lengths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
+        self.words: dict[str, bytes] = {}
+
+    def _encode_words(self, words: list[str]) -> None:
+        """Encodes words that begin with a blank: many as one text, cut by their lengths in bytes."""
+        for i in range(0, len(words), 1000):
+            some = words[i : i + 1000]
+            found = self.tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids
+            ends = np.cumsum([len(w.encode("utf-8")) for w in some])
+            places = np.searchsorted(np.cumsum(self.lengths[found]), ends) + 1
+            data, size = np.array(found, self.type).tobytes(), self.type.itemsize
+            for word, a, b in zip(some, [0, *(places[:-1] * size).tolist()], (places * size).tolist(), strict=True):
+                self.words[word] = data[a:b]
+
+    def _add(self, parts: list[str]) -> None:
+        split = []
+        for part in parts:
+            word = part.rstrip(self.MARKS)
+            split.append((word, part[len(word) :]) if word[-1:].isalpha() else (part, ""))
+        new = {x for pair in split for x in pair}.difference(self.words, [""])
+        joined = [w for w in new if w[0] == " " and not w[1:2].isspace() and not w[-1].isspace()]
+        self._encode_words(joined)
+        for word in new.difference(joined):
+            found = self.tokenizer.encode(word, add_special_tokens=False).ids
+            self.words[word] = np.array(found, self.type).tobytes()
+        self.words[""] = b""
+        for part, (word, marks) in zip(parts, split, strict=True):
+            self[part] = self.words[word] + self.words[marks]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and a closing 0."""
         if len(self) > 1_000_000:  # bounds memory; ids do not change
             self.clear()
-        split = [self.parts(t) for t in texts]
-        new = list(set().union(*split).difference(self))
-        for i in range(0, len(new), 10_000):
-            some = new[i : i + 10_000]
-            for part, found in zip(some, self.tokenizer.encode_batch_fast(some, add_special_tokens=False), strict=True):
-                self[part] = np.array(found.ids, self.type).tobytes()
+            self.words.clear()
+        split = [t.replace(" ", "\0 ").split("\0") if "\0" not in t else self.CUT.split(t) for t in texts]
+        new = set().union(*split).difference(self)
+        # Blanks beside other white space belong together: such texts are cut with more care.
+        unsafe = {p for p in new if p == " " or p[1:2].isspace() or p[-1:].isspace() or p[:1].isspace() and p[0] != " "}
+        if unsafe:
+            split = [self.CUT.split(t) if not unsafe.isdisjoint(s) else s for t, s in zip(texts, split, strict=True)]
+            new = set().union(*split).difference(self)
+        self._add(list(new))
         end = bytes(self.type.itemsize)
         return [b"".join(map(self.__getitem__, parts)) + end for parts in split]
 
