@@ -9,12 +9,15 @@ from zlib import crc32
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from bankmart.llm.columns import word_count
 from bankmart.llm.labels import fold
 from bankmart.llm.language import identify_language
 from bankmart.llm.mixing import mix_sources
 from bankmart.llm.near_copies import near_copies
+from bankmart.llm.pages import main_text
+from bankmart.llm.pieces import piece_ids, piece_texts
 from bankmart.llm.token_files import read_token_files, write_token_files
 from bankmart.llm.toxicity import toxicity
 from bankmart.llm.vectors import near_vectors
@@ -74,3 +77,26 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of vectors with a cosine of at least 0.95, whatever their labels."""
     return near_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of all pages."""
+    return main_text(_table(spark, tables_dir, "pages"))
+
+
+def sentencepiece_model(folder: str | None = None) -> bytes:
+    """The model used for documents, from ``folder`` or the one that TOKENIZER_DIR names."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model").read_bytes()
+
+
+def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """SentencePiece ids of all documents, and the length and checksum of the text they decode to."""
+    model = sentencepiece_model()
+    decoded = piece_texts(piece_ids(_table(spark, tables_dir, "documents"), model), model)
+    return decoded.select(
+        "doc_id",
+        F.size("piece_ids").cast("long").alias("n_pieces"),
+        "piece_ids",
+        F.char_length("text").cast("long").alias("decoded_chars"),
+        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
+    )
