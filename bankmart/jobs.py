@@ -8,6 +8,8 @@ the mart's stored table, as the nightly model run does.
 
 from __future__ import annotations
 
+import uuid
+
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
@@ -358,11 +360,12 @@ def _archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def expand_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpack the latest copy of every archive and stage each member as its own file."""
-    received = _archives(spark, tables_dir)
-    staged = archives.stage_members(
-        archives.expand_archives(received), f"{source_warehouse(spark, tables_dir)}/staged"
+    lines = _received_lines(spark, tables_dir)
+    staged = archives.stage_members(lines, f"{source_warehouse(spark, tables_dir)}/staged")
+    # Members that only an earlier copy held stay staged, but are not part of the latest one.
+    return staged.join(lines.select("archive_name", "member").distinct(), ["archive_name", "member"], "left_semi").select(
+        "archive_name", "member", "line_no", "line"
     )
-    return staged.join(received.select("archive_name").distinct(), "archive_name", "left_semi")
 
 
 def _received_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -375,8 +378,9 @@ def read_delivered_transactions(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def delivery_error_budget(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each delivered file judged against the 5% malformed-line limit."""
-    return loader.delivery_error_budget(_received_lines(spark, tables_dir))
+    """Each delivered file judged against the 5% malformed-line limit; rejected lines are kept per run."""
+    rejected = f"{source_warehouse(spark, tables_dir)}/rejected/{uuid.uuid4().hex[:12]}"
+    return loader.delivery_error_budget(_received_lines(spark, tables_dir), rejected)
 
 
 def load_raw_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -397,8 +401,8 @@ def build_marts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def nightly_refresh(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The daily run over one source; raw batches and history persist in its warehouse folder."""
-    return refresh.nightly_refresh(spark, tables_dir, source_warehouse(spark, tables_dir))
+    """The daily run over one source. Its raw batches, marts and history persist in a folder of their own."""
+    return refresh.nightly_refresh(spark, tables_dir, f"{source_warehouse(spark, tables_dir)}/nightly")
 
 
 def loan_default_model(spark: SparkSession, tables_dir: str) -> DataFrame:

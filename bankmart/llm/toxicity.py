@@ -11,6 +11,7 @@ recognised.
 from __future__ import annotations
 
 import re
+from array import array
 from collections.abc import Iterator
 from zlib import crc32
 
@@ -24,7 +25,7 @@ from bankmart.llm.labels import labelled_sample
 SENTENCE = re.compile(r"[^.!?\n]+[.!?\n]*")
 TRIM = "\"'()[]{}<>|*#$%&,;:.!?-_"
 FEATURES, PREFIXES = 1 << 18, (3, 4, 5)
-SAMPLE_ROWS = 3000  # documents of each label to learn from
+SAMPLE_ROWS = 1500  # documents of each label to learn from
 
 
 def word_features(word: str) -> list[int]:
@@ -47,18 +48,19 @@ class WordScores(dict):
         return score
 
 
-def fit(texts: list[str], toxic: np.ndarray, steps: int = 300, rate: float = 0.05, decay: float = 2e-5) -> tuple[np.ndarray, float]:
+def fit(texts: list[str], toxic: np.ndarray, steps: int = 300, rate: float = 0.05, decay: float = 5e-5) -> tuple[np.ndarray, float]:
     """Weights of word features and the score of an empty sentence, from whole documents and their labels."""
     vocabulary: dict[str, int] = {}
-    words, sentence_of, doc_of = [], [], []
+    words, sentence_of, doc_of = array("i"), array("i"), array("i")
     for d, text in enumerate(texts):
         for sentence in SENTENCE.findall(text):
             for w in set(sentence.split()):
                 words.append(vocabulary.setdefault(w, len(vocabulary)))
                 sentence_of.append(len(doc_of))
             doc_of.append(d)
-    words, sentence_of, doc_of = np.array(words, int), np.array(sentence_of, int), np.array(doc_of, int)
-    used, places = np.unique([word_features(w) for w in vocabulary], return_inverse=True)
+    words, sentence_of, doc_of = map(np.asarray, (words, sentence_of, doc_of))
+    places = np.fromiter((f for w in vocabulary for f in word_features(w)), np.int32)
+    used, places = np.unique(places, return_inverse=True)
     places = places.reshape(-1, 1 + len(PREFIXES))
     absent = np.flatnonzero(used == 0)
     balance = np.where(toxic == 1, 0.5 / max(toxic.mean(), 1e-9), 0.5 / max(1 - toxic.mean(), 1e-9))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,16 +31,26 @@ def publish_table(
 ) -> DataFrame:
     """Replace a mart's whole contents and return the table as stored.
 
-    Written by path, so a rerun overwrites its own earlier output and never
-    depends on catalog state left by another session. The stored copy is
-    returned so that later consumers read the mart instead of recomputing it.
+    Each run writes a folder of its own under the mart's location; then the
+    catalog table ``database.name`` is pointed at it, which sessions that share
+    the catalog read by name. Readers of the earlier contents keep them: no run
+    changes or removes another's files. The stored copy is returned so that
+    later consumers read the mart instead of recomputing it.
     """
     spark = df.sparkSession
-    path = location or table_location(spark, name, database)
-    writer = df.write.mode("overwrite")
+    path = f"{location or table_location(spark, name, database)}/run-{uuid.uuid4().hex[:12]}"
+    writer = df.write
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")
+    if not spark.catalog.tableExists(f"{database}.{name}"):
+        columns = spark.read.parquet(path).schema.toDDL()
+        parts = f"PARTITIONED BY ({', '.join(partition_by)})" if partition_by else ""
+        spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}) USING parquet {parts} LOCATION '{path}'")
+    spark.sql(f"ALTER TABLE {database}.{name} SET LOCATION '{path}'")
+    if partition_by:
+        spark.sql(f"ALTER TABLE {database}.{name} RECOVER PARTITIONS")
     stored = spark.read.parquet(path).select(*df.columns)
     stored.createOrReplaceTempView(name)
     return stored

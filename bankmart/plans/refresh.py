@@ -133,12 +133,12 @@ def nightly_refresh(
     raw_root = f"{root}/{loader.RAW_DB}"
     base = RawTables(spark, tables_dir)
     summary = []
-    loads = loader.load_raw_tables(base.delivery_archives, raw_root).collect()
+    loads = loader.load_raw_tables(base.delivery_archives, raw_root, f"{loader.RAW_DB}_nightly").collect()
     summary += [("load", f"{r['archive_name']}/{r['table_name']}", r["loaded"]) for r in loads]
 
     raw = CombinedRaw(spark, tables_dir, raw_root)
     models = Models(raw)
-    summary += [("model", name, rows) for _, name, rows in build_marts(models, location=f"{root}/{ANALYTICS_DB}")]
+    summary += [("model", name, rows) for _, name, rows in build_marts(models, f"{ANALYTICS_DB}_nightly", f"{root}/{ANALYTICS_DB}")]
 
     if as_of is None:
         stamps = [raw.get(log.name).agg(F.max("loaded_at")).collect()[0][0] for log in RAW_LOGS]

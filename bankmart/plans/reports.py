@@ -221,7 +221,7 @@ def loan_payment_burden(stg_loans: DataFrame, stg_transactions: DataFrame) -> Da
         "account_id",
         months.alias("active_months"),
         avg.alias("avg_monthly_credit"),
-        (F.col("monthly_payments_amount").cast("double") / avg).alias("burden"),
+        F.try_divide(F.col("monthly_payments_amount").cast("double"), avg).alias("burden"),
     )
 
 

@@ -1,6 +1,7 @@
 """Whole runs: the model run, the nightly refresh, and the loan model's training."""
 
 import datetime as dt
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
 
@@ -17,7 +18,18 @@ def test_build_marts_replaces_tables(spark, sf0001, tmp_path):
     assert first == second
     counts = {name: rows for kind, name, rows in first if kind == "table"}
     assert counts["fact_daily_account_closing_balance"] == models.fact_daily_account_closing_balance.count()
-    assert spark.read.parquet(f"{loc}/fact_transaction").count() == counts["fact_transaction"]
+    assert spark.newSession().table("bankmart_analytics.fact_transaction").count() == counts["fact_transaction"]
+
+
+def test_nightly_refresh_beside_other_runs(spark, sf0001):
+    """Loading the same archives and rebuilding the same marts meanwhile changes no result."""
+    alone = sorted(jobs.nightly_refresh(spark, sf0001).collect(), key=str)
+    with ThreadPoolExecutor(3) as pool:
+        runs = [pool.submit(lambda f=f: f(spark, sf0001).collect()) for f in (jobs.nightly_refresh, jobs.load_raw_tables, jobs.build_marts)]
+        refreshed, loaded, built = (run.result() for run in runs)
+    assert sorted(refreshed, key=str) == alone
+    assert sorted(loaded) == sorted(jobs.load_raw_tables(spark, sf0001).collect())
+    assert len(built) == len(jobs.build_marts(spark, sf0001).collect())
 
 
 def test_nightly_refresh_twice_keeps_history(spark, sf0001, tmp_path):
