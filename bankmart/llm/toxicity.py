@@ -48,7 +48,7 @@ class WordScores(dict):
         return score
 
 
-def fit(texts: list[str], toxic: np.ndarray, steps: int = 300, rate: float = 0.05, decay: float = 5e-5) -> tuple[np.ndarray, float]:
+def fit(texts: list[str], toxic: np.ndarray, steps: int = 300, rate: float = 1.0, decay: float = 1e-6) -> tuple[np.ndarray, float]:
     """Weights of word features and the score of an empty sentence, from whole documents and their labels."""
     vocabulary: dict[str, int] = {}
     words, sentence_of, doc_of = array("i"), array("i"), array("i")
@@ -66,7 +66,7 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 300, rate: float = 0.0
     balance = np.where(toxic == 1, 0.5 / max(toxic.mean(), 1e-9), 0.5 / max(1 - toxic.mean(), 1e-9))
     theta = np.zeros(len(used) + 1)
     theta[-1] = -6.0
-    mean, spread = np.zeros_like(theta), np.zeros_like(theta)
+    mean = np.zeros_like(theta)
     for step in range(1, steps + 1):
         score = np.bincount(sentence_of, theta[places].sum(axis=1)[words], len(doc_of)) + theta[-1]
         clean = np.bincount(doc_of, np.logaddexp(0, score), len(texts))  # minus the log of the chance of no toxic sentence
@@ -76,8 +76,9 @@ def fit(texts: list[str], toxic: np.ndarray, steps: int = 300, rate: float = 0.0
         by_word = np.bincount(words, by_sentence[sentence_of], len(vocabulary))
         gradient = np.append(np.bincount(places.ravel(), np.repeat(by_word, places.shape[1]), len(used)), by_sentence.sum())
         gradient[:-1] += decay * theta[:-1]
-        mean, spread = 0.9 * mean + 0.1 * gradient, 0.99 * spread + 0.01 * gradient**2
-        theta -= rate * (mean / (1 - 0.9**step)) / (np.sqrt(spread / (1 - 0.99**step)) + 1e-8)
+        # The steepest weight sets the pace: what many documents agree on grows, words of one document hardly do.
+        mean = 0.9 * mean + 0.1 * gradient
+        theta -= rate * (1 - step / (steps + 1)) * mean / max(np.abs(mean).max(), 1e-12)
         theta[absent] = 0
     weights = np.zeros(FEATURES, np.float32)
     weights[used] = theta[:-1]
