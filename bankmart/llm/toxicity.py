@@ -98,7 +98,7 @@ def toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """
     sample = labelled_sample(labelled, "toxic", SAMPLE_ROWS)
     known = sample["label"].nunique() == 2
-    weights, bias = fit(sample["text"].tolist(), sample["label"].to_numpy()) if known else (np.zeros(FEATURES), -500.0)
+    weights, bias = fit(sample["text"].tolist(), sample["label"].to_numpy()) if known else (np.zeros(FEATURES), -1000.0)
 
     def score(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         words = WordScores(weights)
