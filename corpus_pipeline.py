@@ -43,7 +43,10 @@ def drop_unknown_language(spark: SparkSession, docs: DataFrame, tables_dir: str)
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that shares at least 80 % of its five-word shingles."""
     shared_root(spark)
-    return _only(docs, near_copies(docs).where("kept")).dropDuplicates(["doc_id"])
+    first = near_copies(docs).where("kept").select("doc_id").distinct()
+    # Rows that repeat an id are told apart before the join's partitioning is lost; those without an id stay.
+    kept = docs.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(docs.columns)
+    return kept.union(docs.where("doc_id is null"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
