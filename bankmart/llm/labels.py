@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 LONGEST = 50_000  # characters; longer texts are scored but not learned from
+PARTS = 256
 
 
 def fold(key: str, n: int) -> Column:
@@ -20,7 +21,10 @@ def labelled_sample(docs: DataFrame, label: str, rows: int) -> pd.DataFrame:
     Texts of over LONGEST characters, empty texts and rows without a label are passed over.
     """
     known = docs.where(F.col(label).isNotNull() & F.char_length("text").between(1, LONGEST))
-    order = Window.partitionBy(label).orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = known.select("doc_id", label).withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= rows)
+    chosen = known.select("doc_id", label, F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("_part"))
+    # First within parts of each label, so that a frequent label is not ranked in one task.
+    for keys in ([label, "_part"], [label]):
+        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= rows)
     found = known.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
     return found.select(F.col("doc_id"), "text", F.col(label).alias("label")).toPandas().sort_values(["doc_id", "text"])

@@ -26,30 +26,35 @@ UNKNOWN = "und"
 
 
 def presence(pieces: list[str]) -> np.ndarray:
-    """Which hashed n-grams each piece holds, as rows of length 1."""
-    text = " ".join(pieces).lower()
-    if len(text) != sum(map(len, pieces)) + len(pieces) - 1:  # some letters have longer lower forms
+    """Which hashed n-grams each piece holds, as rows of length 1, whatever the other pieces are."""
+    gap = " " * (GRAMS - 1)
+    text = gap.join([*pieces, ""]).lower()
+    if len(text) != sum(map(len, pieces)) + len(gap) * len(pieces):  # some letters have longer lower forms
         pieces = [p.lower() for p in pieces]
-        text = " ".join(pieces)
+        text = gap.join([*pieces, ""])
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
-    owner = np.repeat(np.arange(len(pieces)), [len(p) + 1 for p in pieces])[: len(codes)]
+    lengths = np.array([len(p) for p in pieces])
+    owner = np.repeat(np.arange(len(pieces)), lengths)
+    begins = np.arange(len(owner)) + len(gap) * owner  # n-grams begin inside a piece and end in the gap at the latest
     has = np.zeros((len(pieces), COLUMNS), np.float32)
     gram = np.zeros(len(codes), np.uint64)
     for n in range(1, GRAMS + 1):
         gram = (gram[: len(codes) - n + 1] + codes[n - 1 :] + np.uint64(n)) * np.uint64(0x9E3779B97F4A7C15)
         gram ^= gram >> np.uint64(31)
-        has[owner[: len(gram)], (gram >> np.uint64(50)).astype(np.int64) % COLUMNS] = 1
-    return has / np.sqrt(has.sum(axis=1, keepdims=True))
+        has[owner, (gram[begins] >> np.uint64(50)).astype(np.int64) % COLUMNS] = 1
+    has /= np.sqrt(np.maximum(has.sum(axis=1, keepdims=True), 1))
+    return has
 
 
 def fit(texts: list[str], languages: np.ndarray, ridge: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
     """Landmarks' n-grams and the weight of each landmark for each language (a row of ``languages``)."""
-    rows = np.concatenate([presence([t[:PIECE] for t in texts[i : i + 200]]) for i in range(0, len(texts), 200)])
-    landmarks = rows[np.linspace(0, len(rows) - 1, min(LANDMARKS, len(rows))).astype(int)]
+    pieces = [t[:PIECE] for t in texts]
+    landmarks = presence([pieces[i] for i in np.linspace(0, len(pieces) - 1, min(LANDMARKS, len(pieces))).astype(int)])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     useful = values > 1e-6 * values.max()
     project = vectors[:, useful] / np.sqrt(values[useful])
-    x = rows @ landmarks.T @ project
+    # Only similarities to landmarks are kept, so memory does not grow with the sample's n-grams.
+    x = np.concatenate([presence(pieces[i : i + 100]) @ landmarks.T for i in range(0, len(pieces), 100)]) @ project
     share = languages / languages.sum(axis=1, keepdims=True)  # languages with few documents count as much
     weight = share.max(axis=0)[:, None] * len(texts) / len(languages)
     solved = np.linalg.solve((x * weight).T @ x + ridge * len(texts) * np.eye(x.shape[1]), (x * weight).T @ languages.T)
