@@ -156,13 +156,24 @@ def double_owner_periods(dispositions: DataFrame) -> DataFrame:
 
 
 def check_single_owner(loans: DataFrame, dispositions: DataFrame) -> None:
-    """Fail when, at some run, a loan's account had two current owners."""
-    periods = double_owner_periods(dispositions)
-    if not periods.limit(1).collect():
+    """Fail when, at some run, the account a loan then belonged to had two current owners."""
+    accounts = scd2.intervals(batch_versions(loans, "loan_id"), "loan_id")
+    # Only the time that a loan spent on an account with two owners goes on.
+    periods = (
+        double_owner_periods(dispositions)
+        .join(accounts.select("loan_id", "account_id", scd2.VALID_FROM, scd2.VALID_TO), "account_id")
+        .select(
+            "loan_id",
+            "account_id",
+            F.greatest("p_from", scd2.VALID_FROM).alias("p_from"),
+            F.least("p_to", scd2.VALID_TO).alias("p_to"),
+        )
+        .where(F.col("p_to").isNull() | (F.col("p_from") < F.col("p_to")))
+    )
+    if periods.isEmpty():
         return
     runs = loans.select(F.col("loaded_at").alias("run")).distinct()
     last_run = runs.agg(F.max("run")).collect()[0][0]
-    first_seen = loans.groupBy("loan_id", "account_id").agg(F.min("loaded_at").alias("first_seen"))
     # Range join by day bucket: periods expanded to the days they cover
     # (bounded by the calendar), equi-joined to the runs of those days.
     days = periods.select(
@@ -177,8 +188,6 @@ def check_single_owner(loans: DataFrame, dispositions: DataFrame) -> None:
     hits = (
         days.join(runs.withColumn("day", F.to_date("run")), "day")
         .where((F.col("run") >= F.col("p_from")) & (F.col("p_to").isNull() | (F.col("run") < F.col("p_to"))))
-        .join(first_seen, "account_id")
-        .where(F.col("run") >= F.col("first_seen"))
         .limit(1)
         .collect()
     )

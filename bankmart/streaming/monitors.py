@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from bankmart.functions.expressions import parse_yymmdd
-from bankmart.operators.latest import batch_versions, latest_by_key
+from bankmart.operators.latest import batch_versions
 from bankmart.streaming.epochs import (
     EPOCH,
     EpochLog,
@@ -26,9 +26,9 @@ from bankmart.streaming.epochs import (
 LATE_DDL = "trans_id bigint, account_id string, posting_date date, loaded_at timestamp, lag_days int"
 SEEN_IDS_DDL = "trans_id bigint, id_range bigint"
 MAX_DATE_DDL = "batch_at timestamp, latest_date date"
-STATUS_DDL = "loan_id bigint, loaded_at timestamp, status string, id_range bigint"
+STATUS_DDL = "loan_id bigint, loaded_at timestamp, line_no bigint, status string, id_range bigint"
 EVENT_DDL = "loan_id bigint, loaded_at timestamp, previous_status string, new_status string"
-KEY_DDL = "table_name string, key string, first_seen timestamp, key_range bigint"
+KEY_DDL = "table_name string, key string, loaded_at timestamp, line_no bigint, key_range bigint"
 METRIC_DDL = (
     "table_name string, loaded_at timestamp, rows bigint, new_keys bigint, resent_keys bigint, "
     "duplicate_lines bigint"
@@ -64,20 +64,19 @@ def late_posting_alerts(
             .select("trans_id", "account_id", "loaded_at", "id_range",
                     parse_yymmdd(F.col("date")).alias("posting_date"))
         )
-        carried = high.read(before=epoch).agg(F.max("latest_date").alias("d")).collect()[0]["d"]
         per_batch = (
             first.where(F.col("posting_date").isNotNull())
             .groupBy("loaded_at")
             .agg(F.max("posting_date").alias("batch_latest"))
         )
-        # Latest date among strictly earlier batches: running maximum over the
-        # batches of this micro-batch, seeded with the state.
-        earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
-        all_batches = first.select("loaded_at").distinct().join(per_batch, "loaded_at", "left")
-        bounds = all_batches.withColumn(
-            "prior_latest",
-            F.greatest(F.max("batch_latest").over(earlier), F.lit(carried).cast("date")),
+        # Latest date among strictly earlier load batches, also when one load
+        # batch is spread over several micro-batches: one row per load batch.
+        known_dates = high.read(before=epoch).select(
+            F.col("batch_at").alias("loaded_at"), F.col("latest_date").alias("batch_latest")
         )
+        dates = per_batch.unionByName(known_dates).groupBy("loaded_at").agg(F.max("batch_latest").alias("batch_latest"))
+        earlier = Window.orderBy("loaded_at").rowsBetween(Window.unboundedPreceding, -1)
+        bounds = dates.withColumn("prior_latest", F.max("batch_latest").over(earlier))
         flagged = (
             first.where(F.col("posting_date").isNotNull())
             .join(bounds.select("loaded_at", "prior_latest"), "loaded_at")
@@ -100,36 +99,35 @@ def late_posting_alerts(
 def loan_status_change_events(
     spark: SparkSession, landing_dir: str, work_dir: str, schema, max_files_per_trigger: int = 16
 ) -> DataFrame:
-    """One event each time a loan's current status code changes from one batch to the next."""
+    """One event each time a loan's current status code changes from one batch to the next.
+
+    A micro-batch writes all events of the loans it touches anew, and the
+    newest ones count. So a load batch may arrive in several micro-batches.
+    """
     state = EpochLog(spark, f"{work_dir}/status", STATUS_DDL, part="id_range")
     events = EpochLog(spark, f"{work_dir}/events", EVENT_DDL)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        per_batch = (
-            batch_versions(batch, "loan_id")
-            .select("loan_id", "loaded_at", "status", key_range(F.col("loan_id")).alias("id_range"))
-        )
-        stored = state.read(before=epoch, parts=parts_of(per_batch, "id_range"))
-        known = latest_by_key(stored.withColumn("line_no", F.lit(0)), "loan_id").select(
-            "loan_id", "loaded_at", "status", F.lit(True).alias("_seed")
-        )
-        timeline = per_batch.drop("id_range").withColumn("_seed", F.lit(False)).unionByName(
-            known.join(per_batch.select("loan_id").distinct(), "loan_id", "left_semi")
-        )
+        columns = ["loan_id", "loaded_at", "line_no", "status"]
+        sent = batch_versions(batch, "loan_id").select(*columns, key_range(F.col("loan_id")).alias("id_range"))
+        stored = state.read(before=epoch, parts=parts_of(sent, "id_range")).select(*columns)
+        known = stored.join(sent.select("loan_id").distinct(), "loan_id", "left_semi")
         w = Window.partitionBy("loan_id").orderBy("loaded_at")
         changes = (
-            timeline.withColumn("previous_status", F.lag("status").over(w))
+            batch_versions(sent.select(*columns).unionByName(known), "loan_id")
+            .withColumn("previous_status", F.lag("status").over(w))
             .withColumn("_first", F.lag("loaded_at").over(w).isNull())
-            .where(~F.col("_seed") & (F.col("_first") | ~F.col("status").eqNullSafe(F.col("previous_status"))))
+            .where(F.col("_first") | ~F.col("status").eqNullSafe(F.col("previous_status")))
             .select("loan_id", "loaded_at", "previous_status", F.col("status").alias("new_status"))
         )
         events.write(epoch, changes)
-        state.write(epoch, latest_by_key(per_batch.withColumn("line_no", F.lit(0)), "loan_id"))
+        state.write(epoch, sent)
 
     run_until_caught_up(
         read_landing(spark, landing_dir, schema, max_files_per_trigger), process, f"{work_dir}/checkpoint"
     )
-    return events.read().drop(EPOCH)
+    newest = F.max(EPOCH).over(Window.partitionBy("loan_id"))
+    return events.read().withColumn("_newest", newest).where(F.col(EPOCH) == F.col("_newest")).drop(EPOCH, "_newest")
 
 
 def key_lines(df: DataFrame, table_name: str, key: str) -> DataFrame:
@@ -151,8 +149,9 @@ def batch_load_metrics(
     """Per table and load batch: rows, keys new or re-sent, and lines loaded twice.
 
     ``landings`` maps table name to (landing folder, key column, schema); the
-    logs are read as one stream of (table, key, batch, line) rows, with the
-    first batch of every key kept as state.
+    logs are read as one stream of (table, key, batch, line) rows, and every
+    line seen is kept as state. A key counts once per load batch, also when that
+    batch arrives in several micro-batches.
     """
     keys = EpochLog(spark, f"{work_dir}/keys", KEY_DDL, part="key_range")
     metrics = EpochLog(spark, f"{work_dir}/metrics", METRIC_DDL)
@@ -163,29 +162,32 @@ def batch_load_metrics(
     stream = reduce(lambda a, b: a.unionByName(b), streams)
 
     def process(batch: DataFrame, epoch: int) -> None:
-        per_line = batch.groupBy("table_name", "key", "loaded_at", "line_no").agg(F.count(F.lit(1)).alias("n"))
-        per_key = (
-            per_line.groupBy("table_name", "key", "loaded_at")
-            .agg(F.sum("n").alias("rows"), F.sum(F.col("n") - 1).alias("dupes"))
-            .withColumn("key_range", key_range(F.col("key")))
+        line = ["table_name", "key", "loaded_at", "line_no"]
+        per_line = batch.groupBy(*line).agg(F.count(F.lit(1)).alias("n"))
+        ranges = parts_of(per_line.select(key_range(F.col("key")).alias("key_range")), "key_range")
+        stored = keys.read(before=epoch, parts=ranges).select(*line, F.lit(0).cast("long").alias("n"), F.lit(True).alias("old"))
+        lines = per_line.withColumn("old", F.lit(False)).unionByName(stored).groupBy(*line).agg(
+            F.sum("n").alias("n"), F.max("old").alias("old")
         )
-        stored = keys.read(before=epoch, parts=parts_of(per_key, "key_range"))
-        earlier = stored.groupBy("table_name", "key").agg(F.min("first_seen").alias("known_from"))
-        in_batch_first = per_key.groupBy("table_name", "key").agg(F.min("loaded_at").alias("batch_first"))
-        first_seen = in_batch_first.join(earlier, ["table_name", "key"], "left").select(
-            "table_name", "key", key_range(F.col("key")).alias("key_range"),
-            F.least(F.col("batch_first"), F.coalesce("known_from", F.col("batch_first"))).alias("first_seen"),
-            F.col("known_from").isNull().alias("_is_new_key"),
+        by_key = Window.partitionBy("table_name", "key")
+        judged = (
+            lines.groupBy("table_name", "key", "loaded_at")
+            .agg(
+                F.sum("n").alias("rows"),
+                F.sum(F.when(F.col("n") > 0, F.col("n") - F.when(F.col("old"), 0).otherwise(1)).otherwise(0)).alias("dupes"),
+                F.max("old").alias("counted"),
+            )
+            .withColumn("first_seen", F.min("loaded_at").over(by_key))
+            .where(F.col("rows") > 0)
         )
-        judged = per_key.drop("key_range").join(first_seen.drop("key_range"), ["table_name", "key"])
         out = judged.groupBy("table_name", "loaded_at").agg(
             F.sum("rows").cast("bigint").alias("rows"),
-            F.count(F.when(F.col("loaded_at") == F.col("first_seen"), 1)).alias("new_keys"),
-            F.count(F.when(F.col("loaded_at") > F.col("first_seen"), 1)).alias("resent_keys"),
+            F.count(F.when(~F.col("counted") & (F.col("loaded_at") == F.col("first_seen")), 1)).alias("new_keys"),
+            F.count(F.when(~F.col("counted") & (F.col("loaded_at") > F.col("first_seen")), 1)).alias("resent_keys"),
             F.sum("dupes").cast("bigint").alias("duplicate_lines"),
         )
         metrics.write(epoch, out)
-        keys.write(epoch, first_seen.where("_is_new_key").select("table_name", "key", "first_seen", "key_range"))
+        keys.write(epoch, lines.where(~F.col("old")).withColumn("key_range", key_range(F.col("key"))))
 
     run_until_caught_up(stream, process, f"{work_dir}/checkpoint")
     return (

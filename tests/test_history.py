@@ -147,6 +147,18 @@ def test_loan_history_fails_on_two_owners(spark):
         history.fact_loan_event(loans, links, clients).collect()
 
 
+def test_loan_that_left_an_account_before_its_second_owner(spark):
+    loans = spark.createDataFrame(
+        [(1, "10", "940105", D(1), 12, D(1), "C", T1, 1), (1, "20", "940105", D(1), 12, D(1), "D", T2, 1)], LOAN_SCHEMA
+    )
+    links = spark.createDataFrame(
+        [(1, 1, "10", "OWNER", T1, 1), (2, 2, "10", "OWNER", T2, 1), (3, 2, "20", "OWNER", T1, 2)], LINK_SCHEMA
+    )
+    clients = spark.createDataFrame([(1, "x", 1, T1, 1), (2, "x", 2, T1, 1)], CLIENT_SCHEMA)
+    out = history.fact_loan_event(loans, links, clients)
+    assert rows(out, "account_id", "district_id", "valid_from") == [("10", 1, T1), ("20", 2, T2)]
+
+
 def test_store_accepts_aware_and_naive_times(spark, tmp_path):
     clients = spark.createDataFrame([(1, "x", 1, T1, 1)], CLIENT_SCHEMA)
     d = districts(spark)

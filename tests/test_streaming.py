@@ -119,3 +119,29 @@ def test_compacted_table_reads_the_same(spark, tmp_path, monkeypatch):
     assert sorted(map(tuple, out.collect())) == sorted(map(tuple, expected.collect()))
     bases = sorted(os.listdir(os.path.join(work, "target", "bases")))
     assert [b for b in bases if b.startswith("epoch=")] == ["epoch=1", "epoch=3"]
+
+
+def test_monitors_with_one_load_batch_in_two_micro_batches(spark, tmp_path):
+    """The second file belongs to the same load batch as the first, but is read in a later micro-batch."""
+    landing = str(tmp_path / "loans")
+
+    def loan(status, n, line):
+        return (1, "7", "960101", D("1.00"), 12, D("1.00"), status, day(n), line)
+
+    for i, rows in enumerate([[loan("C", 0, 1)], [loan("D", 1, 1)], [loan("C", 1, 2), loan("C", 1, 2)], [loan("D", 2, 1)]]):
+        land_file(spark, rows, LOAN_SCHEMA, landing, f"b{i}", i)
+    schema = spark.read.parquet(os.path.join(landing, "b0")).schema
+    out = monitors.loan_status_change_events(spark, landing, str(tmp_path / "events"), schema, 1)
+    assert sorted((r["loaded_at"], r["previous_status"], r["new_status"]) for r in out.collect()) == [
+        (day(0), None, "C"), (day(2), "C", "D")
+    ]
+    out = monitors.batch_load_metrics(spark, {"loans": (landing, "loan_id", schema)}, str(tmp_path / "metrics"), 1)
+    assert sorted(tuple(r)[1:] for r in out.collect()) == [(day(0), 1, 1, 0, 0), (day(1), 3, 0, 1, 1), (day(2), 1, 0, 1, 0)]
+
+    landing = str(tmp_path / "postings")
+    for i, row in enumerate([posting(1, "7", "960301", "1.00", day(0), 1), posting(2, "7", "960101", "1.00", day(0), 2),
+                             posting(3, "7", "960102", "1.00", day(1), 1)]):
+        land_file(spark, [row], POSTING_SCHEMA, landing, f"b{i}", i)
+    schema = spark.read.parquet(os.path.join(landing, "b0")).schema
+    out = monitors.late_posting_alerts(spark, landing, str(tmp_path / "late"), schema, 1)
+    assert [(r["trans_id"], r["lag_days"]) for r in out.collect()] == [(3, 59)]
