@@ -8,7 +8,8 @@ disappear each time: the number of rounds grows with the logarithm of the
 input, also for long chains. Steps are grouped minimums and equi-joins over
 tables with one row per node, so a hot node costs one partial aggregate.
 Each round is checkpointed to the shared folder, so a lost executor recomputes
-one round, not all of them.
+one round, not all of them. Tables shrink from round to round, and so does the
+number of their partitions: late rounds write a few files, not hundreds.
 """
 
 from __future__ import annotations
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 
 from bankmart.session import shared_root
 
+PARTITION_ROWS = 250_000  # rows of two ids in one partition of a round
+
 
 def component_labels(edges: DataFrame) -> DataFrame:
     """``node`` and ``component`` (smallest node reachable) for every node of ``edges`` (``a``, ``b``).
@@ -28,14 +31,16 @@ def component_labels(edges: DataFrame) -> DataFrame:
     shared_root(edges.sparkSession)  # ensures a checkpoint folder
     edges = edges.select("a", "b").where(F.col("a").isNotNull() & F.col("b").isNotNull())
     edges = edges.union(edges.select("b", "a")).distinct().checkpoint()
-    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct()
-    edges = edges.where("a <> b")
-    while not edges.isEmpty():
+    parts = most = 1 + edges.count() // PARTITION_ROWS
+    labels = edges.select(F.col("a").alias("node"), F.col("a").alias("component")).distinct().coalesce(parts)
+    edges = edges.where("a <> b").coalesce(parts)
+    while rows := edges.count():
+        parts = 1 + rows // PARTITION_ROWS
         hooks = edges.groupBy(F.col("a").alias("node")).agg(F.min("b").alias("to"))
-        hooks = hooks.withColumn("to", F.least("node", "to")).checkpoint()
+        hooks = hooks.withColumn("to", F.least("node", "to")).coalesce(parts).checkpoint()
         while True:
             onward = hooks.select(F.col("node").alias("to"), F.col("to").alias("next"))
-            hooks = hooks.join(onward, "to").select("node", "to", "next").checkpoint()
+            hooks = hooks.join(onward, "to").select("node", "to", "next").coalesce(parts).checkpoint()
             done = hooks.where("next <> to").isEmpty()
             hooks = hooks.select("node", F.col("next").alias("to"))
             if done:
@@ -43,12 +48,13 @@ def component_labels(edges: DataFrame) -> DataFrame:
         labels = (
             labels.join(hooks.withColumnsRenamed({"node": "component"}), "component", "left")
             .select("node", F.coalesce("to", "component").alias("component"))
+            .coalesce(most)
             .checkpoint()
         )
         for end in ("a", "b"):
             moved = hooks.select(F.col("node").alias(end), "to")
             edges = edges.join(moved, end).drop(end).withColumnRenamed("to", end).select("a", "b")
-        edges = edges.where("a <> b").distinct().checkpoint()
+        edges = edges.where("a <> b").distinct().coalesce(parts).checkpoint()
     return labels
 
 
