@@ -13,12 +13,14 @@ import uuid
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from bankmart.plans import estimates, history, loan_model, quality, refresh, reports, staging
+from bankmart.plans import estimates, history, loan_model, quality, refresh, reports, staging, timelines
 from bankmart.plans.models import Models
 from bankmart.plans.publish import ANALYTICS_DB, publish_table
 from bankmart.session import source_warehouse
 from bankmart.sources import archives, loader
+from bankmart.sources.history_store import HistoryStore
 from bankmart.sources.tables import RawTables
 
 
@@ -290,18 +292,31 @@ def unknown_codes(spark: SparkSession, tables_dir: str) -> DataFrame:
 DISTRICT_REPORT_AS_OF = dt.datetime(1996, 7, 1, 0, 0, 0, tzinfo=dt.timezone.utc)
 
 
+def _history_store(spark: SparkSession, tables_dir: str, name: str) -> HistoryStore:
+    return HistoryStore(spark, f"{source_warehouse(spark, tables_dir)}/histories/{name}")
+
+
 def dim_client_district_historical(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type 2 history of client moves, replayed over every load batch."""
+    """Type 2 history of client moves; stored, and brought up to date by the batches it has not seen."""
+    store = _history_store(spark, tables_dir, "dim_client_district_historical")
     raw = RawTables(spark, tables_dir)
-    return history.dim_client_district_historical(
-        raw.bank_clients, _models(spark, tables_dir).stg_districts
-    )
+    return history.store_client_history(store, raw.bank_clients, _models(spark, tables_dir).stg_districts)
 
 
 def fact_loan_event(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Type 2 history of loan status with the owner and district at each version's opening."""
-    raw = RawTables(spark, tables_dir)
-    return history.fact_loan_event(raw.loans, raw.dispositions, raw.bank_clients)
+    """Type 2 history of loan status with the owner and district at each version's opening; stored likewise."""
+    store, raw = _history_store(spark, tables_dir, "fact_loan_event"), RawTables(spark, tables_dir)
+    return history.store_loan_history(store, raw.loans, raw.dispositions, raw.bank_clients)
+
+
+def snapshot_run_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bring both histories up to date; one row per history and batch with the versions it opened and closed."""
+    logs = []
+    for update in (dim_client_district_historical, fact_loan_event):
+        update(spark, tables_dir)
+        run_log = _history_store(spark, tables_dir, update.__name__).run_log()
+        logs.append(run_log.select(F.lit(update.__name__).alias("history_table"), "*"))
+    return logs[0].union(logs[1])
 
 
 def client_district_on_date(
@@ -425,3 +440,38 @@ def loan_repayment_schedule(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per loan and scheduled month: payment due, loan payments posted, running arrears."""
     m = _models(spark, tables_dir)
     return reports.loan_repayment_schedule(m.stg_loans, m.stg_transactions)
+
+
+# --- what was true at the time ----------------------------------------------------
+
+def statement_period_balances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opening and closing balance of every account statement, by the account's statement frequency."""
+    m = _models(spark, tables_dir)
+    return timelines.statement_period_balances(m.dim_account, m.stg_transactions)
+
+
+def district_client_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Monthly movement of clients and of the balances they own between districts."""
+    m = _models(spark, tables_dir)
+    moves = dim_client_district_historical(spark, tables_dir)
+    return timelines.district_client_flows(moves, m.dim_disposition, m.stg_transactions)
+
+
+def loan_features_at_grant(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Training table for loan risk: what was known about the account before each grant."""
+    m = _models(spark, tables_dir)
+    return timelines.loan_features_at_grant(m.stg_loans, m.dim_account, m.raw.bank_transactions)
+
+
+def turnover_by_district_then_and_now(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Yearly turnover by the owner's district when posting and the owner's current district."""
+    m = _models(spark, tables_dir)
+    moves = dim_client_district_historical(spark, tables_dir)
+    return timelines.turnover_by_district_then_and_now(m.stg_transactions, m.dim_disposition, m.dim_client, moves)
+
+
+def published_models(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Publish every model under its name; returns what another session reads under these names."""
+    root = source_warehouse(spark, tables_dir)
+    published = refresh.publish_models(_models(spark, tables_dir), f"{root}/published", f"published_{root.rsplit('-', 1)[1]}")
+    return spark.createDataFrame(published, refresh.PUBLISHED_SCHEMA)

@@ -10,6 +10,7 @@ would have seen.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,6 +19,9 @@ from bankmart.functions.codes import OWNER
 from bankmart.operators import scd2
 from bankmart.operators.latest import batch_versions, latest_by_key, rows_as_of
 from bankmart.plans import staging
+from bankmart.sources.history_store import HistoryStore
+
+log = logging.getLogger(__name__)
 
 CLIENT_VALUES = ["district_id", "district_name"]
 LOAN_VALUES = [
@@ -32,8 +36,7 @@ LOAN_HISTORY_COLUMNS = ["loan_id", *LOAN_VALUES, "primary_client_id", "district_
 
 
 def _district_names(stg_districts: DataFrame) -> DataFrame:
-    # The district list does not grow with the data: safe to broadcast.
-    return F.broadcast(stg_districts.select("district_id", "district_name"))
+    return stg_districts.select("district_id", "district_name")
 
 
 # --- client moves -------------------------------------------------------------
@@ -117,12 +120,16 @@ def attach_owner_as_of(
     """
     owners = owner_intervals(dispositions).alias("o")
     r = rows.alias("r")
-    with_owner = r.join(
-        owners,
-        (F.col("r.account_id") == F.col("o.account_id"))
-        & scd2.valid_at(owners, F.col(f"r.{at_col}")),
-        "left",
-    ).select("r.*", F.col("o.client_id").alias("primary_client_id"))
+    # An account with several owners counts for the one with the lowest id.
+    with_owner = (
+        r.join(
+            owners,
+            (F.col("r.account_id") == F.col("o.account_id")) & scd2.valid_at(owners, F.col(f"r.{at_col}")),
+            "left",
+        )
+        .groupBy(*[F.col(f"r.{c}") for c in rows.columns])
+        .agg(F.min("o.client_id").alias("primary_client_id"))
+    )
     clients = client_intervals(bank_clients).alias("c")
     w = with_owner.alias("w")
     return w.join(
@@ -155,11 +162,10 @@ def double_owner_periods(dispositions: DataFrame) -> DataFrame:
     )
 
 
-def check_single_owner(loans: DataFrame, dispositions: DataFrame) -> None:
-    """Fail when, at some run, the account a loan then belonged to had two current owners."""
+def loans_with_several_owners(loans: DataFrame, dispositions: DataFrame) -> DataFrame:
+    """Periods in which the account that a loan then belonged to had two or more owners."""
     accounts = scd2.intervals(batch_versions(loans, "loan_id"), "loan_id")
-    # Only the time that a loan spent on an account with two owners goes on.
-    periods = (
+    return (
         double_owner_periods(dispositions)
         .join(accounts.select("loan_id", "account_id", scd2.VALID_FROM, scd2.VALID_TO), "account_id")
         .select(
@@ -170,54 +176,37 @@ def check_single_owner(loans: DataFrame, dispositions: DataFrame) -> None:
         )
         .where(F.col("p_to").isNull() | (F.col("p_from") < F.col("p_to")))
     )
-    if periods.isEmpty():
-        return
-    runs = loans.select(F.col("loaded_at").alias("run")).distinct()
-    last_run = runs.agg(F.max("run")).collect()[0][0]
-    # Range join by day bucket: periods expanded to the days they cover
-    # (bounded by the calendar), equi-joined to the runs of those days.
-    days = periods.select(
-        "*",
-        F.explode(
-            F.sequence(
-                F.to_date("p_from"),
-                F.to_date(F.coalesce("p_to", F.lit(last_run).cast("timestamp"))),
-            )
-        ).alias("day"),
-    )
-    hits = (
-        days.join(runs.withColumn("day", F.to_date("run")), "day")
-        .where((F.col("run") >= F.col("p_from")) & (F.col("p_to").isNull() | (F.col("run") < F.col("p_to"))))
-        .limit(1)
-        .collect()
-    )
-    if hits:
-        h = hits[0]
-        raise scd2.HistoryError(
-            f"loan {h['loan_id']}: account {h['account_id']} has two owners at run {h['run']}"
-        )
 
 
-def fact_loan_event(
-    loans: DataFrame,
-    dispositions: DataFrame,
-    bank_clients: DataFrame,
-    history: DataFrame | None = None,
-    check_owners: bool = True,
-) -> DataFrame:
+def owned_loan_states(loans: DataFrame, dispositions: DataFrame, bank_clients: DataFrame) -> DataFrame:
+    """Loan states after every batch, with the owner and the owner's district at that time."""
+    return attach_owner_as_of(loan_states(loans), scd2.RUN_TIME, dispositions, bank_clients)
+
+
+def fact_loan_event(loans: DataFrame, dispositions: DataFrame, bank_clients: DataFrame) -> DataFrame:
     """Type 2 history of loan status; each version carries the owner and district at its opening."""
-    if check_owners:
-        check_single_owner(loans, dispositions)
-    value_cols = LOAN_VALUES if history is None else [*LOAN_VALUES, "primary_client_id", "district_id"]
-    states = loan_states(loans)
-    if history is not None:
-        states = attach_owner_as_of(states, scd2.RUN_TIME, dispositions, bank_clients)
-    versions = scd2.replay(history, states, "loan_id", ["loan_status_update"], value_cols)
-    if history is None:
-        versions = attach_owner_as_of(versions, scd2.VALID_FROM, dispositions, bank_clients)
+    versions = scd2.replay(None, loan_states(loans), "loan_id", ["loan_status_update"], LOAN_VALUES)
+    versions = attach_owner_as_of(versions, scd2.VALID_FROM, dispositions, bank_clients)
     return versions.select(*LOAN_HISTORY_COLUMNS, scd2.VALID_FROM, scd2.VALID_TO)
 
 
+def store_client_history(store: HistoryStore, bank_clients: DataFrame, stg_districts: DataFrame) -> DataFrame:
+    """Take every new client batch into the stored history of client moves and return it."""
+    return store.take_in(client_states(bank_clients, stg_districts), "client_id", ["district_id"], CLIENT_VALUES)
+
+
+def store_loan_history(store: HistoryStore, loans: DataFrame, dispositions: DataFrame, bank_clients: DataFrame) -> DataFrame:
+    """Take every new loan batch into the stored history of loan status and return it.
+
+    Loans whose account has several owners are reported in the log.
+    """
+    shared = loans_with_several_owners(loans, dispositions).select("loan_id").distinct().count()
+    if shared:
+        log.warning("%d loans belong to accounts with several owners; the lowest client id counts", shared)
+    states = owned_loan_states(loans, dispositions, bank_clients)
+    return store.take_in(states, "loan_id", ["loan_status_update"], LOAN_HISTORY_COLUMNS[1:])
+
+
 def loan_status_transitions(loan_history: DataFrame) -> DataFrame:
     """Counts and mean duration of moves between consecutive loan status versions."""
     w = Window.partitionBy("loan_id").orderBy(scd2.VALID_FROM)
@@ -244,22 +233,3 @@ def client_snapshot_state(bank_clients: DataFrame, stg_districts: DataFrame, as_
     return current.join(_district_names(stg_districts), "district_id", "left").select(
         "client_id", *CLIENT_VALUES
     )
-
-
-def loan_snapshot_state(
-    loans: DataFrame, dispositions: DataFrame, bank_clients: DataFrame, as_of: dt.datetime
-) -> DataFrame:
-    """Current loans at ``as_of`` with owner and owner's district from rows loaded by then."""
-    at = F.lit(as_of).cast("timestamp")
-    current = latest_by_key(rows_as_of(loans, at), "loan_id").select(*staging.stg_loan_columns())
-    links = latest_by_key(rows_as_of(dispositions, at), "disp_id")
-    clients = latest_by_key(rows_as_of(bank_clients, at), "client_id")
-    owners = links.where(F.col("type") == OWNER).select(
-        "account_id", F.col("client_id").alias("primary_client_id")
-    )
-    owned = current.join(owners, "account_id", "left").join(
-        clients.select(F.col("client_id").alias("primary_client_id"), "district_id"),
-        "primary_client_id",
-        "left",
-    )
-    return owned.select(*LOAN_HISTORY_COLUMNS)

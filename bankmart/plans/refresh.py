@@ -4,13 +4,11 @@
 fact table; each fact reads the published tables it depends on, so nothing is
 computed twice. ``nightly_refresh`` runs the whole day: unpack and load the
 received archives, rebuild the models over the raw logs plus the new batches,
-then advance both history tables by one snapshot run.
+then take the new batches into both history tables.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,9 +17,10 @@ from bankmart.plans.models import STAGING_VIEWS, Models
 from bankmart.plans.publish import ANALYTICS_DB, publish_table, publish_view
 from bankmart.sources import loader
 from bankmart.sources.history_store import HistoryStore
-from bankmart.sources.tables import RAW_LOGS, RawTables
+from bankmart.sources.tables import RawTables
 
 SUMMARY_SCHEMA = "step string, name string, rows bigint"
+PUBLISHED_SCHEMA = "model_name string, kind string, column_count bigint, row_count bigint"
 
 # Raw log names of the tables the archive files load into.
 LOG_OF_TABLE = {
@@ -65,6 +64,22 @@ def build_marts(
     return out
 
 
+def publish_models(models: Models, location: str, database: str) -> list[tuple[str, str, int, int]]:
+    """Publish all models for other sessions and read each back from one: name, kind, columns, rows.
+
+    Marts become tables of ``database``. Staging models become global views
+    named ``<database>_<model>``, which store no rows.
+    """
+    steps = build_marts(models, database, location)
+    for name in STAGING_VIEWS:
+        getattr(models, name).createOrReplaceGlobalTempView(f"{database}_{name}")
+    reader, out = models.spark.newSession(), []
+    for kind, name, _ in steps:
+        read = reader.table(f"global_temp.{database}_{name}" if kind == "view" else f"{database}.{name}")
+        out.append((name, kind, len(read.columns), read.count()))
+    return out
+
+
 class CombinedRaw(RawTables):
     """Raw logs plus the batches loaded from archives, as one set of raw tables."""
 
@@ -94,38 +109,18 @@ class CombinedRaw(RawTables):
         return self.get(name)
 
 
-def advance_histories(raw: RawTables, stg_districts: DataFrame, root: str, as_of: dt.datetime) -> list:
-    """Advance both history tables to ``as_of``; an empty store is first backfilled."""
-    out = []
-    clients_store = HistoryStore(raw.spark, f"{root}/dim_client_district_historical")
-    if clients_store.last_run() is None:
-        clients_store.commit_backfill(
-            history.dim_client_district_historical(raw.bank_clients, stg_districts), as_of
-        )
-    else:
-        clients_store.advance(
-            as_of,
-            lambda t: history.client_snapshot_state(raw.bank_clients, stg_districts, t),
-            "client_id", ["district_id"], history.CLIENT_VALUES,
-        )
-    out.append(("history", "dim_client_district_historical", clients_store.read().count()))
-
-    loans_store = HistoryStore(raw.spark, f"{root}/fact_loan_event")
-    if loans_store.last_run() is None:
-        loans_store.commit_backfill(history.fact_loan_event(raw.loans, raw.dispositions, raw.bank_clients), as_of)
-    else:
-        loans_store.advance(
-            as_of,
-            lambda t: history.loan_snapshot_state(raw.loans, raw.dispositions, raw.bank_clients, t),
-            "loan_id", ["loan_status_update"], history.LOAN_HISTORY_COLUMNS[1:],
-        )
-    out.append(("history", "fact_loan_event", loans_store.read().count()))
-    return out
+def advance_histories(raw: RawTables, stg_districts: DataFrame, root: str) -> list:
+    """Take every new batch into both stored histories."""
+    stores = [HistoryStore(raw.spark, f"{root}/{name}") for name in ("dim_client_district_historical", "fact_loan_event")]
+    clients = history.store_client_history(stores[0], raw.bank_clients, stg_districts)
+    loans = history.store_loan_history(stores[1], raw.loans, raw.dispositions, raw.bank_clients)
+    return [
+        ("history", "dim_client_district_historical", clients.count() if clients else 0),
+        ("history", "fact_loan_event", loans.count() if loans else 0),
+    ]
 
 
-def nightly_refresh(
-    spark: SparkSession, tables_dir: str, root: str, as_of: dt.datetime | None = None
-) -> DataFrame:
+def nightly_refresh(spark: SparkSession, tables_dir: str, root: str) -> DataFrame:
     """Unpack and load received archives, rebuild the models, advance both histories.
 
     Raw batches and history live under ``root`` and persist between runs.
@@ -140,9 +135,5 @@ def nightly_refresh(
     models = Models(raw)
     summary += [("model", name, rows) for _, name, rows in build_marts(models, f"{ANALYTICS_DB}_nightly", f"{root}/{ANALYTICS_DB}")]
 
-    if as_of is None:
-        stamps = [raw.get(log.name).agg(F.max("loaded_at")).collect()[0][0] for log in RAW_LOGS]
-        as_of = max(s for s in stamps if s is not None)
-    summary += advance_histories(raw, models.stg_districts, f"{root}/{ANALYTICS_DB}_history", as_of)
+    summary += advance_histories(raw, models.stg_districts, f"{root}/{ANALYTICS_DB}_histories")
     return spark.createDataFrame(summary, SUMMARY_SCHEMA)
-

@@ -1,4 +1,4 @@
--- Loan status history; each version takes the owner and owner's district current at its opening.
+-- Loan status history; each version takes the owner and owner's district current at its opening (the lowest client id of several).
 WITH bv AS (
     SELECT * FROM (
         SELECT *, row_number() OVER (PARTITION BY loan_id, loaded_at ORDER BY line_no DESC) AS rn
@@ -37,7 +37,11 @@ SELECT v.loan_id, v.date_granted, v.account_id, v.amount_granted, v.loan_duratio
     v.monthly_payments_amount, v.loan_status_update,
     o.client_id AS primary_client_id, c.district_id, v.valid_from, v.valid_to
 FROM versions v
-LEFT JOIN link_iv o ON o.account_id = v.account_id AND o.type = 'OWNER'
-    AND o.f <= v.valid_from AND (o.t IS NULL OR v.valid_from < o.t)
+LEFT JOIN (
+    SELECT v2.loan_id, v2.valid_from, min(l.client_id) AS client_id
+    FROM versions v2 JOIN link_iv l ON l.account_id = v2.account_id AND l.type = 'OWNER'
+        AND l.f <= v2.valid_from AND (l.t IS NULL OR v2.valid_from < l.t)
+    GROUP BY ALL
+) o ON o.loan_id = v.loan_id AND o.valid_from = v.valid_from
 LEFT JOIN client_iv c ON c.client_id = o.client_id
     AND c.f <= v.valid_from AND (c.t IS NULL OR v.valid_from < c.t)

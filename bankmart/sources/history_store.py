@@ -1,27 +1,29 @@
-"""Stored type 2 history on plain Parquet, advanced one snapshot run at a time.
+"""Stored type 2 history on plain Parquet, advanced by the load batches it has not seen.
 
-Layout under ``root``:
+Layout under ``root``, with one random id per run:
 
-- ``closed/run=<n>/``: versions closed by run ``n``; append-only.
-- ``open/run=<n>/``: every open version after run ``n`` (one row per key);
-  each run writes a new folder and readers use the newest committed one.
-- ``runs/run=<n>/``: one row recording run ``n``'s ``as_of``; written last,
-  it commits the run.
+- ``versions/run=<id>/open=false``: versions closed by that run.
+- ``versions/run=<id>/open=true``: every open version after it, one row per key.
+- ``batches/run=<id>``: the batches that the run took in.
+- ``runs/<id>``: one row with the run's ``as_of`` and the run it builds on;
+  written last, it commits the run.
 
 A run reads only the open set and writes the versions it closes plus the new
 open set, so its cost follows the number of keys and changes, not the length
-of the history. A run that stops half way leaves no commit record; the next
-attempt of the same run overwrites its own folders. Files are never deleted.
+of the history. A run that stops half way leaves no commit record. Of runs that
+overlap, readers follow one, and the next run takes in whatever it had missed.
+Files are never changed or deleted.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 from bankmart.operators import scd2
 
@@ -31,55 +33,65 @@ class HistoryStore:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def _runs(self) -> list[tuple[int, dt.datetime]]:
+    def _runs(self) -> list[Row]:
+        """Committed runs that the newest one builds on, newest first."""
         try:
-            rows = self.spark.read.parquet(f"{self.root}/runs").select("run", "as_of").collect()
-        except AnalysisException:
+            rows = self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.root}/runs").collect()
+        except AnalysisException as e:
+            if e.getCondition() != "PATH_NOT_FOUND":
+                raise
             return []
-        return sorted((r["run"], r["as_of"]) for r in rows)
-
-    def last_run(self) -> tuple[int, dt.datetime] | None:
+        by_id = {r["run"]: r for r in rows}
+        chain = [max(rows, key=lambda r: (r["as_of"], r["run"]))]
+        while chain[-1]["parent"]:
+            chain.append(by_id[chain[-1]["parent"]])
+        return chain
+
+    def _read(self, part: str, runs: list[Row], columns: str) -> DataFrame:
+        base = f"{self.root}/{part}"
+        reader = self.spark.read.schema(columns).option("basePath", base)
+        return reader.parquet(*[f"{base}/run={r['run']}" for r in runs])
+
+    def last_run(self) -> dt.datetime | None:
         runs = self._runs()
-        return runs[-1] if runs else None
+        return runs[0]["as_of"] if runs else None
 
-    def open_versions(self) -> DataFrame | None:
-        last = self.last_run()
-        if last is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/open/run={last[0]}")
+    def _versions(self, runs: list[Row]) -> DataFrame:
+        return self._read("versions", runs, f"{runs[0]['columns']}, run string, open boolean")
 
     def read(self) -> DataFrame | None:
-        """The whole committed history: closed versions of committed runs plus the open set."""
-        last = self.last_run()
-        if last is None:
+        """The whole committed history: closed versions of all runs plus the newest open set."""
+        runs = self._runs()
+        if not runs:
             return None
-        open_now = self.open_versions()
-        try:
-            closed = (
-                self.spark.read.parquet(f"{self.root}/closed")
-                .where(F.col("run") <= last[0])
-                .select(*open_now.columns)
-            )
-        except AnalysisException:
-            return open_now
-        return closed.unionByName(open_now)
-
-    def _commit(self, run: int, as_of: dt.datetime, merged: DataFrame) -> None:
-        merged.where(F.col(scd2.VALID_TO).isNotNull()).write.mode("overwrite").parquet(
-            f"{self.root}/closed/run={run}"
-        )
-        merged.where(F.col(scd2.VALID_TO).isNull()).write.mode("overwrite").parquet(
-            f"{self.root}/open/run={run}"
-        )
-        self.spark.createDataFrame([(as_of,)], "as_of timestamp").coalesce(1).write.mode(
-            "overwrite"
-        ).parquet(f"{self.root}/runs/run={run}")
-
-    def commit_backfill(self, history: DataFrame, as_of: dt.datetime) -> DataFrame:
-        """Store a history rebuilt in one pass (all runs up to ``as_of``) as the first run."""
-        if self.last_run() is not None:
-            raise scd2.HistoryError("the store already holds history; advance it instead")
-        self._commit(1, as_of, history)
+        current = ~F.col("open") | (F.col("run") == runs[0]["run"])
+        return self._versions(runs).where(current).drop("run", "open")
+
+    def _commit(self, runs: list[Row], as_of: dt.datetime, merged: DataFrame, batches: DataFrame) -> None:
+        run = uuid.uuid4().hex
+        versions = merged.withColumn("open", F.col(scd2.VALID_TO).isNull())
+        versions.write.partitionBy("open").parquet(f"{self.root}/versions/run={run}")
+        batches.write.parquet(f"{self.root}/batches/run={run}")
+        record = (run, runs[0]["run"] if runs else None, as_of, merged.schema.toDDL())
+        commit = self.spark.createDataFrame([record], "run string, parent string, as_of timestamp, columns string")
+        commit.coalesce(1).write.parquet(f"{self.root}/runs/{run}")
+
+    def take_in(self, changes: DataFrame, key: str, check_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame | None:
+        """One snapshot run per batch later than the stored history, all in one pass; returns the history.
+
+        ``changes`` holds the state of keys after each batch that sent them,
+        with the batch's time in ``_run_at``. Without later batches nothing is written.
+        """
+        runs = self._runs()
+        opened = None
+        if runs:
+            changes = changes.where(F.col(scd2.RUN_TIME) > F.lit(runs[0]["as_of"]))
+            opened = self._versions(runs[:1]).where("open").drop("run", "open")
+        batches = changes.select(F.col(scd2.RUN_TIME).alias("as_of")).distinct()
+        as_of = batches.agg(F.max("as_of")).first()[0]
+        if as_of is not None:
+            scd2.assert_unique(changes, [key, scd2.RUN_TIME], "snapshot state")
+            self._commit(runs, as_of, scd2.replay(opened, changes, key, check_cols, value_cols), batches)
         return self.read()
 
     def advance(
@@ -90,22 +102,25 @@ class HistoryStore:
         check_cols: Sequence[str],
         value_cols: Sequence[str],
     ) -> DataFrame:
-        """Apply one snapshot run at ``as_of`` and commit it; return the committed history.
+        """Apply one snapshot run at ``as_of`` over the whole state, one row per key; returns the history.
 
-        ``state(as_of)`` gives the current state, one row per key. An
-        ``as_of`` earlier than the last run is rejected; the same ``as_of``
+        An ``as_of`` earlier than the last run is rejected; the same ``as_of``
         again changes nothing.
         """
         last = self.last_run()
-        if last is not None:
-            if scd2.as_utc(as_of) < scd2.as_utc(last[1]):
-                raise scd2.HistoryError(f"as_of {as_of} is earlier than the stored history ({last[1]})")
-            if scd2.as_utc(as_of) == scd2.as_utc(last[1]):
-                return self.read()
-        run = 1 if last is None else last[0] + 1
-        current = state(as_of)
-        scd2.assert_unique(current, [key], "snapshot state")
-        changes = current.withColumn(scd2.RUN_TIME, F.lit(as_of).cast("timestamp"))
-        merged = scd2.replay(self.open_versions(), changes, key, check_cols, value_cols)
-        self._commit(run, as_of, merged)
-        return self.read()
+        if last is not None and scd2.as_utc(as_of) < scd2.as_utc(last):
+            raise scd2.HistoryError(f"as_of {as_of} is earlier than the stored history ({last})")
+        if last is not None and scd2.as_utc(as_of) == scd2.as_utc(last):
+            return self.read()
+        return self.take_in(state(as_of).withColumn(scd2.RUN_TIME, F.lit(as_of).cast("timestamp")), key, check_cols, value_cols)
+
+    def run_log(self) -> DataFrame:
+        """Per batch taken in: versions ``opened`` and ``closed`` by it and ``open_versions`` after it."""
+        history = self.read()
+        batches = self._read("batches", self._runs(), "as_of timestamp, run string").select("as_of", F.lit(0).alias("opened"), F.lit(0).alias("closed"))
+        starts = history.select(F.col(scd2.VALID_FROM).alias("as_of"), F.lit(1).alias("opened"), F.lit(0).alias("closed"))
+        ends = history.where(F.col(scd2.VALID_TO).isNotNull()).select(F.col(scd2.VALID_TO).alias("as_of"), F.lit(0).alias("opened"), F.lit(1).alias("closed"))
+        # One row per batch is left, so the running total is over a short calendar.
+        counts = batches.union(starts).union(ends).groupBy("as_of").agg(F.sum("opened").alias("opened"), F.sum("closed").alias("closed"))
+        upto = Window.partitionBy(F.lit(0)).orderBy("as_of")
+        return counts.withColumn("open_versions", F.sum(F.col("opened") - F.col("closed")).over(upto))

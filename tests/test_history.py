@@ -137,14 +137,34 @@ def test_loan_history_takes_owner_district_at_opening(spark):
     assert float(amounts[2]) == 24000.0
 
 
-def test_loan_history_fails_on_two_owners(spark):
+def test_loan_of_two_owners_takes_the_lowest_client(spark):
     loans = spark.createDataFrame([(1, "10", "940105", D(1), 12, D(1), "C", T2, 1)], LOAN_SCHEMA)
     links = spark.createDataFrame(
-        [(1, 1, "10", "OWNER", T1, 1), (2, 2, "10", "OWNER", T1, 2)], LINK_SCHEMA
+        [(1, 2, "10", "OWNER", T1, 1), (2, 1, "10", "OWNER", T1, 2)], LINK_SCHEMA
     )
-    clients = spark.createDataFrame([(1, "x", 1, T1, 1), (2, "x", 1, T1, 1)], CLIENT_SCHEMA)
-    with pytest.raises(scd2.HistoryError):
-        history.fact_loan_event(loans, links, clients).collect()
+    clients = spark.createDataFrame([(1, "x", 7, T1, 1), (2, "x", 8, T1, 1)], CLIENT_SCHEMA)
+    out = history.fact_loan_event(loans, links, clients)
+    assert rows(out, "primary_client_id", "district_id") == [(1, 7)]
+    assert rows(history.loans_with_several_owners(loans, links), "loan_id", "p_from") == [(1, T2)]
+
+
+def test_batches_in_one_call_or_several(spark, sf0001, tmp_path):
+    raw = RawTables(spark, sf0001)
+    d = staging.stg_districts(raw.bank_districts)
+    steps, whole = HistoryStore(spark, str(tmp_path / "steps")), HistoryStore(spark, str(tmp_path / "whole"))
+    for until in ("1996-06-01", "1996-06-01", "1997-06-01", "2000-01-01"):
+        known = raw.loans.where(F.col("loaded_at") < until)
+        history.store_loan_history(steps, known, raw.dispositions, raw.bank_clients)
+        history.store_client_history(HistoryStore(spark, str(tmp_path / "c")), raw.bank_clients.where(F.col("loaded_at") < until), d)
+    stored = history.store_loan_history(whole, raw.loans, raw.dispositions, raw.bank_clients)
+    replayed = history.fact_loan_event(raw.loans, raw.dispositions, raw.bank_clients)
+    assert len(steps._runs()) == 3
+    for other in (steps.read(), replayed):
+        assert rows(stored, *stored.columns) == rows(other, *stored.columns)
+    log = steps.run_log().orderBy("as_of").collect()
+    assert log == whole.run_log().orderBy("as_of").collect()
+    assert len(log) == raw.loans.select("loaded_at").distinct().count()
+    assert log[-1]["open_versions"] == raw.loans.select("loan_id").distinct().count()
 
 
 def test_loan_that_left_an_account_before_its_second_owner(spark):

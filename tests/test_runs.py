@@ -1,6 +1,5 @@
 """Whole runs: the model run, the nightly refresh, and the loan model's training."""
 
-import datetime as dt
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import functions as F
@@ -21,6 +20,15 @@ def test_build_marts_replaces_tables(spark, sf0001, tmp_path):
     assert spark.newSession().table("bankmart_analytics.fact_transaction").count() == counts["fact_transaction"]
 
 
+def test_published_models_are_read_by_name_from_another_session(spark, sf0001):
+    first = sorted(jobs.published_models(spark, sf0001).collect())
+    assert len(first) == 15 and sum(r["kind"] == "view" for r in first) == 7
+    for r in first:
+        df = getattr(Models.at(spark, sf0001), r["model_name"])
+        assert (r["column_count"], r["row_count"]) == (len(df.columns), df.count())
+    assert sorted(jobs.published_models(spark, sf0001).collect()) == first
+
+
 def test_nightly_refresh_beside_other_runs(spark, sf0001):
     """Loading the same archives and rebuilding the same marts meanwhile changes no result."""
     alone = sorted(jobs.nightly_refresh(spark, sf0001).collect(), key=str)
@@ -35,9 +43,8 @@ def test_nightly_refresh_beside_other_runs(spark, sf0001):
 def test_nightly_refresh_twice_keeps_history(spark, sf0001, tmp_path):
     root = str(tmp_path / "wh")
     first = {(r["step"], r["name"]): r["rows"] for r in refresh.nightly_refresh(spark, sf0001, root).collect()}
-    # A later run with a later as_of and no new rows changes no history.
-    later = dt.datetime(1999, 6, 1, 3)
-    second = {(r["step"], r["name"]): r["rows"] for r in refresh.nightly_refresh(spark, sf0001, root, later).collect()}
+    # A later run without new batches changes no history.
+    second = {(r["step"], r["name"]): r["rows"] for r in refresh.nightly_refresh(spark, sf0001, root).collect()}
     assert first[("history", "dim_client_district_historical")] == second[("history", "dim_client_district_historical")]
     assert first[("history", "fact_loan_event")] == second[("history", "fact_loan_event")]
     assert first == second
