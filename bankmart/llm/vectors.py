@@ -8,9 +8,14 @@
    threshold join vectors into components. A list full of links is saturated:
    there may be more. From then on it makes room by leaving out its own
    component, until no component grows.
-4. An audit compares sampled vectors with all others. If links between
-   components are missing, another set of projections adds to the graph.
-5. Components are compared in blocks, which count the links of each vector
+4. Further sets of projections add to the graph until QUIET of them in a row
+   join nothing. A missing link would have had a chance in each of them.
+5. An audit compares sampled vectors with all others: some of all vectors, and
+   the first ones of some components, so that large components do not fill the
+   sample. A link to another component goes into the graph, and the search goes
+   on. It ends when no sampled vector has one: with 95 % confidence, that holds
+   for all but 3 / AUDITED of the vectors, and of the components' first ones.
+6. Components are compared in blocks, which count the links of each vector
    without writing pairs.
 """
 
@@ -26,7 +31,7 @@ from pyspark.sql import functions as F
 from bankmart.operators.components import component_labels
 
 NEIGHBOURS, SORTS, CHUNK, BLOCK = 10, 12, 64, 1024
-AUDITED, RECALL = 400, 0.999
+QUIET, AUDITED = 2, 3000
 EDGES = "a long, b long, near double"
 
 
@@ -107,23 +112,29 @@ def _introduced(graph: DataFrame, vectors: DataFrame) -> DataFrame:
     return seated.select("g").mapInPandas(meet, EDGES)
 
 
-def _missed(vectors: DataFrame, labels: DataFrame, threshold: float, seed: int) -> tuple[int, int]:
-    """Links of sampled vectors with all others, and how many of them join two components."""
-    sample = vectors.orderBy(F.xxhash64("id", F.lit(seed))).limit(AUDITED).join(labels, "id").toPandas()
+def _missed(vectors: DataFrame, labels: DataFrame, threshold: float, seed: int) -> DataFrame:
+    """Links of sampled vectors that reach another component: the nearest in each block of vectors."""
+    members = vectors.join(labels, "id").checkpoint()
+    drawn = F.xxhash64("id", F.lit(seed))
+    sample = members.orderBy(drawn).limit(AUDITED).union(members.where("id = component").orderBy(drawn).limit(AUDITED))
+    sample = sample.toPandas().drop_duplicates("id")
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
             for width, some in rows.groupby(rows["v"].map(len)):
                 asked = sample[sample["v"].map(len) == width]
-                if len(asked):
-                    near = _units(some["v"].tolist()) @ _units(asked["v"].tolist()).T >= threshold
-                    near &= some["id"].to_numpy()[:, None] != asked["id"].to_numpy()
-                    apart = some["component"].to_numpy()[:, None] != asked["component"].to_numpy()
-                    yield pd.DataFrame({"links": [near.sum()], "missed": [(near & apart).sum()]})
+                if asked.empty:
+                    continue
+                ids, own, unit = asked["id"].to_numpy(), asked["component"].to_numpy(), _units(asked["v"].tolist())
+                for i in range(0, len(some), BLOCK):
+                    part = some.iloc[i : i + BLOCK]
+                    near = unit @ _units(part["v"].tolist()).T
+                    near[own[:, None] == part["component"].to_numpy()] = -2
+                    value, best = near.max(axis=1), part["id"].to_numpy()[near.argmax(axis=1)]
+                    found = value >= threshold
+                    yield pd.DataFrame({"a": ids[found], "b": best[found], "near": value[found]})
 
-    found = vectors.join(labels, "id").mapInPandas(search, "links long, missed long")
-    links, missed = found.agg(F.sum("links"), F.sum("missed")).first()
-    return links or 0, missed or 0
+    return members.mapInPandas(search, EDGES).checkpoint()
 
 
 def _components(vectors: DataFrame, threshold: float) -> DataFrame:
@@ -131,9 +142,12 @@ def _components(vectors: DataFrame, threshold: float) -> DataFrame:
     ids = vectors.select("id")
     labels = ids.withColumn("component", F.col("id"))
     links = graph = None
-    seed = 0
+    seed = quiet = 0
+    missed = None
     while True:
         found = _sorted_neighbours(vectors, seed)
+        found = found if missed is None else found.union(missed)
+        missed, joined = None, False
         while True:
             graph = found if graph is None else graph.union(found)
             graph = graph.dropDuplicates(["a", "b"]).checkpoint()
@@ -156,11 +170,14 @@ def _components(vectors: DataFrame, threshold: float) -> DataFrame:
             graph = graph.select("a", "b", "near").checkpoint()
             if not grown:
                 break
+            joined = True
             found = _introduced(graph, vectors)
         seed += 1
-        known, missed = _missed(vectors, labels, threshold, seed)
-        if missed <= (1 - RECALL) * known:
-            return labels
+        quiet = 0 if joined else quiet + 1
+        if quiet >= QUIET:
+            missed = _missed(vectors, labels, threshold, seed)
+            if missed.isEmpty():
+                return labels
 
 
 def _link_counts(members: DataFrame, threshold: float) -> DataFrame:

@@ -91,6 +91,18 @@ def test_near_vectors_match_brute_force(spark, monkeypatch):
     assert vectors.near_vectors(table.limit(0)).count() == 0
 
 
+def test_a_pair_beside_a_large_group_is_found(spark, monkeypatch):
+    """No sort brings the pair together, and the large group has nearly all links."""
+    sort = vectors._sorted_neighbours
+    monkeypatch.setattr(vectors, "_sorted_neighbours", lambda *given: sort(*given).where("a < 200 and b < 200"))
+    draw = np.random.default_rng(5)
+    large, one = draw.standard_normal(32) + 0.05 * draw.standard_normal((200, 32)), draw.standard_normal(32)
+    rows = [*large, one, one + 0.01]
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(rows)], "vec_id long, embedding array<float>")
+    got = {r["vec_id"]: r["component_id"] for r in vectors.near_vectors(table).collect()}
+    assert got == {i: 200 if i >= 200 else 0 for i in range(202)}
+
+
 def test_piece_ids_equal_the_library(spark):
     model = tokenizer_file("piece_bpe_32k.model").read_bytes()
     texts = ODD_TEXTS + [some_text(i) for i in range(5)]
