@@ -6,9 +6,9 @@
 3. Each round every vector introduces its neighbours, and those that point to
    it, to each other, and lists keep the nearest. Links that reach the
    threshold join vectors into components. A list full of links is saturated:
-   there may be more. From then on it makes room by leaving out its own
-   component, until no component grows.
-4. Further sets of projections add to the graph until QUIET of them in a row
+   there may be more. From then on its vector looks for neighbours in other
+   components only, until no component grows.
+4. Further sets of projections add neighbours from other components until QUIET of them in a row
    join nothing. A missing link would have had a chance in each of them.
 5. An audit compares sampled vectors with all others: some of all vectors, and
    the first ones of some components, so that large components do not fill the
@@ -25,8 +25,9 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Window
 from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from bankmart.operators.components import component_labels
 
@@ -51,11 +52,14 @@ def _prepare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"vec_id": rows["vec_id"], "v": raw})
 
 
-def _nearest(ids: np.ndarray, raw: list[bytes], most: int, floor: np.ndarray | None = None) -> pd.DataFrame:
-    """Each vector's ``most`` nearest among these; with ``floor``, only those nearer than its list's last."""
+def _nearest(ids: np.ndarray, raw: list[bytes], barred: np.ndarray, most: int, floor: np.ndarray | None = None) -> pd.DataFrame:
+    """Each vector's ``most`` nearest among these; with ``floor``, only those nearer than that.
+
+    ``barred`` has True where the vector of a row does not look for that of a column.
+    """
     unit = _units(raw)
     near = unit @ unit.T
-    near[ids[:, None] == ids] = -2
+    near[barred | (ids[:, None] == ids)] = -2
     if floor is not None:
         near[near <= floor[:, None]] = -2
     best = np.argsort(-near, axis=1)[:, :most]
@@ -64,8 +68,8 @@ def _nearest(ids: np.ndarray, raw: list[bytes], most: int, floor: np.ndarray | N
     return pd.DataFrame({"a": np.repeat(ids, found.sum(axis=1)), "b": ids[best][found], "near": value[found]})
 
 
-def _sorted_neighbours(vectors: DataFrame, seed: int) -> DataFrame:
-    """Neighbours in SORTS orders by the signs of random projections."""
+def _sorted_neighbours(members: DataFrame, seed: int) -> DataFrame:
+    """Neighbours from other components in SORTS orders by the signs of random projections."""
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -80,32 +84,38 @@ def _sorted_neighbours(vectors: DataFrame, seed: int) -> DataFrame:
             for _, some in rows.groupby(["width", "sort"]):
                 for i in range(0, len(some), CHUNK):
                     part = some.iloc[i : i + CHUNK]
-                    yield _nearest(part["id"].to_numpy(), part["v"].tolist(), 4)
+                    own = part["component"].to_numpy()
+                    yield _nearest(part["id"].to_numpy(), part["v"].tolist(), own[:, None] == own, 4)
 
-    placed = vectors.mapInPandas(sign, "id long, v binary, width int, sort int, place long")
+    placed = members.mapInPandas(sign, "id long, v binary, component long, width int, sort int, place long")
     order = ["width", "sort", "place", "id"]
     return placed.repartitionByRange(*order).sortWithinPartitions(*order).mapInPandas(compare, EDGES)
 
 
-def _introduced(graph: DataFrame, vectors: DataFrame) -> DataFrame:
-    """Nearer neighbours among the neighbours of each vector and those it is a neighbour of."""
-    floors = graph.groupBy(F.col("a").alias("id")).agg(
-        F.when(F.count("*") >= NEIGHBOURS, F.min("near")).otherwise(-2.0).alias("floor")
+def _introduced(graph: DataFrame, members: DataFrame) -> DataFrame:
+    """Nearer neighbours among the neighbours of each vector and those it is a neighbour of.
+
+    Vectors with a full list get neighbours from other components only, nearer
+    than the last of those they have.
+    """
+    rivals = F.when(~F.col("full") | F.col("apart"), F.col("near"))
+    lists = graph.groupBy(F.col("a").alias("id")).agg(
+        F.first("full").alias("full"), F.when(F.count(rivals) >= NEIGHBOURS, F.min(rivals)).otherwise(-2.0).alias("floor")
     )
     known = graph.select(F.col("a").alias("host"), F.col("b").alias("id"))
     guests = known.union(graph.select("b", "a")).distinct()
     tables = guests.groupBy("host").agg(F.ceil(F.count("*") / CHUNK).alias("tables"))  # a much-named host has many
     guests = guests.join(tables, "host").withColumn("table", F.pmod(F.xxhash64("id"), "tables"))
-    guests = guests.join(vectors.join(floors, "id", "left"), "id")
-    seated = guests.groupBy("host", "table").agg(F.collect_list(F.struct("id", F.coalesce("floor", F.lit(-2.0)).alias("floor"), "v")).alias("g"))
+    guests = guests.join(members.join(lists, "id", "left").fillna({"full": False, "floor": -2.0}), "id")
+    seated = guests.groupBy("host", "table").agg(F.collect_list(F.struct("id", "component", "full", "floor", "v")).alias("g"))
+
+    def meeting(g: list[dict]) -> pd.DataFrame:
+        ids, own, full, floor = (np.array([x[k] for x in g]) for k in ("id", "component", "full", "floor"))
+        return _nearest(ids, [x["v"] for x in g], full[:, None] & (own[:, None] == own), NEIGHBOURS, floor)
 
     def meet(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = [
-                _nearest(np.array([x["id"] for x in g]), [x["v"] for x in g], NEIGHBOURS, np.array([x["floor"] for x in g]))
-                for g in rows["g"]
-                if len(g) > 1
-            ]
+            found = [meeting(g) for g in rows["g"] if len(g) > 1]
             if found:
                 yield pd.concat(found).drop_duplicates(["a", "b"])
 
@@ -137,6 +147,16 @@ def _missed(vectors: DataFrame, labels: DataFrame, threshold: float, seed: int)
     return members.mapInPandas(search, EDGES).checkpoint()
 
 
+def _written(table: DataFrame) -> DataFrame:
+    """A checkpoint without the optimizer's estimate of its size.
+
+    A plain one hands the estimate on, and joins multiply estimates: after a few
+    rounds the number has so many digits that planning a query does not end.
+    """
+    done, spark = table.checkpoint(), table.sparkSession
+    return DataFrame(spark._jsparkSession.createDataFrame(done._jdf.toJavaRDD(), done._jdf.schema()), spark)
+
+
 def _components(vectors: DataFrame, threshold: float) -> DataFrame:
     """``id`` and ``component`` of each distinct vector."""
     ids = vectors.select("id")
@@ -145,20 +165,20 @@ def _components(vectors: DataFrame, threshold: float) -> DataFrame:
     seed = quiet = 0
     missed = None
     while True:
-        found = _sorted_neighbours(vectors, seed)
+        found = _sorted_neighbours(vectors.join(labels, "id"), seed)
         found = found if missed is None else found.union(missed)
         missed, joined = None, False
         while True:
-            graph = found if graph is None else graph.union(found)
-            graph = graph.dropDuplicates(["a", "b"]).checkpoint()
+            graph = found if graph is None else graph.select("a", "b", "near").union(found)
+            graph = _written(graph.dropDuplicates(["a", "b"]))
             new = graph.where(F.col("near") >= threshold).select("a", "b")
             new = new.join(labels.toDF("a", "of_a"), "a").join(labels.toDF("b", "of_b"), "b").where("of_a <> of_b")
-            new = new.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct().checkpoint()
+            new = _written(new.select(F.col("of_a").alias("a"), F.col("of_b").alias("b")).distinct())
             grown = not new.isEmpty()
             if grown:
                 links = new if links is None else links.union(new)
-                joined = component_labels(links).toDF("id", "component")
-                labels = ids.join(joined, "id", "left").select("id", F.coalesce("component", "id").alias("component")).checkpoint()
+                found = component_labels(links).toDF("id", "component")
+                labels = _written(ids.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component")))
             # Lists keep the nearest; saturated ones leave out what their component has already.
             within = graph.join(labels.toDF("a", "of_a"), "a").join(labels.toDF("b", "of_b"), "b")
             lists = Window.partitionBy("a")
@@ -167,11 +187,11 @@ def _components(vectors: DataFrame, threshold: float) -> DataFrame:
             room = F.row_number().over(Window.partitionBy("a", F.expr("of_a = of_b")).orderBy(F.col("near").desc(), "b"))
             kept = within.withColumns({"rank": rank, "full": full, "room": room})
             graph = kept.where((~F.col("full") & (F.col("rank") <= NEIGHBOURS)) | (F.col("full") & (F.col("room") <= NEIGHBOURS)))
-            graph = graph.select("a", "b", "near").checkpoint()
+            graph = _written(graph.select("a", "b", "near", "full", F.expr("of_a <> of_b").alias("apart")))
             if not grown:
                 break
             joined = True
-            found = _introduced(graph, vectors)
+            found = _introduced(graph, vectors.join(labels, "id"))
         seed += 1
         quiet = 0 if joined else quiet + 1
         if quiet >= QUIET:

@@ -103,6 +103,15 @@ def test_a_pair_beside_a_large_group_is_found(spark, monkeypatch):
     assert got == {i: 200 if i >= 200 else 0 for i in range(202)}
 
 
+def test_tight_groups_with_one_link_are_joined(spark, monkeypatch):
+    """Each vector has more links in its own group than its list holds; no audit helps."""
+    monkeypatch.setattr(vectors, "AUDITED", 1)
+    angles = np.radians([*np.linspace(0, 1, 60), 3.5, 21.5, *np.linspace(24, 25, 60)])  # only 3.5 and 21.5 are near enough
+    table = spark.createDataFrame([(i, [float(np.cos(x)), float(np.sin(x))]) for i, x in enumerate(angles)], "vec_id long, embedding array<float>")
+    got = {r["vec_id"]: (r["component_id"], r["n_links"]) for r in vectors.near_vectors(table).collect()}
+    assert got == {i: (0, 61 if i in (60, 61) else 60) for i in range(122)}
+
+
 def test_piece_ids_equal_the_library(spark):
     model = tokenizer_file("piece_bpe_32k.model").read_bytes()
     texts = ODD_TEXTS + [some_text(i) for i in range(5)]
