@@ -11,6 +11,8 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from bankmart.llm.alignment import align_tokens
+from bankmart.llm.clusters import cluster_vectors
 from bankmart.llm.columns import word_count
 from bankmart.llm.labels import fold
 from bankmart.llm.language import identify_language
@@ -100,3 +102,14 @@ def document_pieces(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.char_length("text").cast("long").alias("decoded_chars"),
         F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"),
     )
+
+
+def vector_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Eight clusters of all vectors, by ten rounds of exact k-means."""
+    return cluster_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """How a byte-level tokenizer's tokens of all documents line up with a SentencePiece model's."""
+    tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
+    return align_tokens(_table(spark, tables_dir, "documents"), tokenizer, sentencepiece_model(tokenizer_dir))[0]
