@@ -8,7 +8,7 @@ from pathlib import Path
 from zlib import crc32
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from bankmart.llm.alignment import align_tokens
@@ -19,6 +19,7 @@ from bankmart.llm.language import identify_language
 from bankmart.llm.mixing import mix_sources
 from bankmart.llm.near_copies import near_copies
 from bankmart.llm.pages import main_text
+from bankmart.llm.personal_data import KINDS, personal_data
 from bankmart.llm.pieces import piece_ids, piece_texts
 from bankmart.llm.token_files import read_token_files, write_token_files
 from bankmart.llm.toxicity import toxicity
@@ -113,3 +114,19 @@ def aligned_tokens(spark: SparkSession, tables_dir: str, tokenizer_dir: str | No
     """How a byte-level tokenizer's tokens of all documents line up with a SentencePiece model's."""
     tokenizer = Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json").read_text(encoding="utf-8")
     return align_tokens(_table(spark, tables_dir, "documents"), tokenizer, sentencepiece_model(tokenizer_dir))[0]
+
+
+def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Personal data in all documents: counts and digest of what the patterns find, and all spans."""
+    found = personal_data(_table(spark, tables_dir, "documents"))
+    by_pattern = F.filter("spans", lambda s: s["pattern"])
+
+    def written(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *[F.size(F.filter(by_pattern, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        F.sha2(written(by_pattern), 256).alias("base_sha256"),
+        written(F.col("spans")).alias("spans"),
+    )
