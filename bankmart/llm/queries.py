@@ -121,12 +121,15 @@ def personal_data_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = personal_data(_table(spark, tables_dir, "documents"))
     by_pattern = F.filter("spans", lambda s: s["pattern"])
 
+    def number(kind: str) -> Column:
+        return F.size(F.filter(by_pattern, lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
     def written(spans: Column) -> Column:
         return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
 
     return found.select(
         "doc_id",
-        *[F.size(F.filter(by_pattern, lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in KINDS],
+        *map(number, KINDS),
         F.sha2(written(by_pattern), 256).alias("base_sha256"),
         written(F.col("spans")).alias("spans"),
     )

@@ -2,10 +2,13 @@
 
 import re
 import time
+from hashlib import sha256
 
 import numpy as np
+import pytest
 
 from bankmart.llm.personal_data import KINDS, is_card, is_ip, is_phone, luhn, pattern_spans, personal_data
+from bankmart.llm.queries import personal_data_spans
 
 PLAIN = {
     "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda t: True),
@@ -69,3 +72,17 @@ def test_runs_of_numbers_are_told_apart(spark):
             assert sorted((s["kind"], text[s["begin"] : s["end"]]) for s in row["spans"]) == sorted(expected)
     assert personal_data(docs.limit(0)).count() == 0
     assert [r["spans"] for r in personal_data(docs.where("text = ''")).collect()] == [[]]
+
+
+@pytest.mark.parametrize("folder", ["odd", "sf0001"])
+def test_digests_match_plain_search(spark, request, folder):
+    tables = request.getfixturevalue(folder)
+    texts = {r["doc_id"]: r["text"] or "" for r in spark.read.parquet(f"{tables}/documents.parquet").collect()}
+    got = personal_data_spans(spark, tables).collect()
+    assert sorted(r["doc_id"] for r in got) == sorted(texts)
+    for row in got:
+        expected = plain_spans(texts[row["doc_id"]])
+        written = [f"{KINDS[k]}:{a}:{b}" for k, a, b in expected]
+        assert row["base_sha256"] == sha256(",".join(written).encode()).hexdigest()
+        assert [row[f"n_{kind}"] for kind in KINDS] == [sum(k == i for k, *_ in expected) for i in range(4)]
+        assert set(written) <= set(row["spans"].split(","))
