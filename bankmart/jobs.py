@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.plans import estimates, history, loan_model, quality, refresh, reports, staging, timelines
+from bankmart.plans import balances, estimates, history, loan_model, quality, refresh, reports, segments, staging, timelines
 from bankmart.plans.models import Models
 from bankmart.plans.publish import ANALYTICS_DB, publish_table
 from bankmart.session import source_warehouse
@@ -450,6 +450,21 @@ def statement_period_balances(spark: SparkSession, tables_dir: str) -> DataFrame
     return timelines.statement_period_balances(m.dim_account, m.stg_transactions)
 
 
+def closing_balance_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Account days whose closing balance changed after it was first published, by late or corrected postings."""
+    return balances.closing_balance_restatements(RawTables(spark, tables_dir).bank_transactions)
+
+
+def calculated_closing_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily closing balances calculated from posting amounts, against the recorded ones."""
+    return balances.calculated_closing_balance(RawTables(spark, tables_dir).bank_transactions)
+
+
+def account_segments(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accounts in five segments by how they are used, with the distance to the segment's centre."""
+    return segments.account_segments(_models(spark, tables_dir).stg_transactions)
+
+
 def district_client_flows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Monthly movement of clients and of the balances they own between districts."""
     m = _models(spark, tables_dir)
