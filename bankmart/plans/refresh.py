@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from bankmart.plans import history, marts
 from bankmart.plans.models import STAGING_VIEWS, Models
 from bankmart.plans.publish import ANALYTICS_DB, publish_table, publish_view
+from bankmart.plans.views import create_staging_views
 from bankmart.sources import loader
 from bankmart.sources.history_store import HistoryStore
 from bankmart.sources.tables import RawTables
@@ -67,15 +68,14 @@ def build_marts(
 def publish_models(models: Models, location: str, database: str) -> list[tuple[str, str, int, int]]:
     """Publish all models for other sessions and read each back from one: name, kind, columns, rows.
 
-    Marts become tables of ``database``. Staging models become global views
-    named ``<database>_<model>``, which store no rows.
+    Marts become tables of ``database``, staging models permanent views of it,
+    which store no rows.
     """
     steps = build_marts(models, database, location)
-    for name in STAGING_VIEWS:
-        getattr(models, name).createOrReplaceGlobalTempView(f"{database}_{name}")
+    create_staging_views(models.spark, models.raw.tables_dir, database)
     reader, out = models.spark.newSession(), []
     for kind, name, _ in steps:
-        read = reader.table(f"global_temp.{database}_{name}" if kind == "view" else f"{database}.{name}")
+        read = reader.table(f"{database}.{name}")
         out.append((name, kind, len(read.columns), read.count()))
     return out
 
@@ -115,8 +115,8 @@ def advance_histories(raw: RawTables, stg_districts: DataFrame, root: str) -> li
     clients = history.store_client_history(stores[0], raw.bank_clients, stg_districts)
     loans = history.store_loan_history(stores[1], raw.loans, raw.dispositions, raw.bank_clients)
     return [
-        ("history", "dim_client_district_historical", clients.count() if clients else 0),
-        ("history", "fact_loan_event", loans.count() if loans else 0),
+        ("history", "dim_client_district_historical", clients.count()),
+        ("history", "fact_loan_event", loans.count()),
     ]
 
 

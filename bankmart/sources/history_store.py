@@ -76,22 +76,37 @@ class HistoryStore:
         commit = self.spark.createDataFrame([record], "run string, parent string, as_of timestamp, columns string")
         commit.coalesce(1).write.parquet(f"{self.root}/runs/{run}")
 
-    def take_in(self, changes: DataFrame, key: str, check_cols: Sequence[str], value_cols: Sequence[str]) -> DataFrame | None:
+    def take_in(
+        self, changes: DataFrame, key: str, check_cols: Sequence[str], value_cols: Sequence[str], batches: DataFrame | None = None
+    ) -> DataFrame:
         """One snapshot run per batch later than the stored history, all in one pass; returns the history.
 
         ``changes`` holds the state of keys after each batch that sent them,
-        with the batch's time in ``_run_at``. Without later batches nothing is written.
+        with the batch's time in ``_run_at``; ``batches`` has the times of all
+        batches of the log in one column (by default those in ``changes``).
+        Without later batches nothing is written. A batch that the history
+        passed over, because it reached the log only after a later one had been
+        taken in, is an error that names it: taking it in now would rewrite
+        versions that readers have seen.
         """
         runs = self._runs()
         opened = None
+        batches = (changes.select(scd2.RUN_TIME) if batches is None else batches).toDF("as_of").distinct()
         if runs:
-            changes = changes.where(F.col(scd2.RUN_TIME) > F.lit(runs[0]["as_of"]))
+            reached = F.lit(runs[0]["as_of"])
+            taken = self._read("batches", runs, "as_of timestamp, run string").select("as_of")
+            late = batches.where(F.col("as_of") <= reached).join(taken, "as_of", "left_anti").orderBy("as_of").limit(10).collect()
+            if late:
+                names = ", ".join(str(r["as_of"]) for r in late)
+                raise scd2.HistoryError(f"late batches {names}: the stored history has reached {runs[0]['as_of']}")
+            changes, batches = changes.where(F.col(scd2.RUN_TIME) > reached), batches.where(F.col("as_of") > reached)
             opened = self._versions(runs[:1]).where("open").drop("run", "open")
-        batches = changes.select(F.col(scd2.RUN_TIME).alias("as_of")).distinct()
         as_of = batches.agg(F.max("as_of")).first()[0]
         if as_of is not None:
             scd2.assert_unique(changes, [key, scd2.RUN_TIME], "snapshot state")
             self._commit(runs, as_of, scd2.replay(opened, changes, key, check_cols, value_cols), batches)
+        elif not runs:
+            return scd2.replay(None, changes, key, check_cols, value_cols)  # empty
         return self.read()
 
     def advance(
@@ -117,6 +132,8 @@ class HistoryStore:
     def run_log(self) -> DataFrame:
         """Per batch taken in: versions ``opened`` and ``closed`` by it and ``open_versions`` after it."""
         history = self.read()
+        if history is None:
+            return self.spark.createDataFrame([], "as_of timestamp, opened bigint, closed bigint, open_versions bigint")
         batches = self._read("batches", self._runs(), "as_of timestamp, run string").select("as_of", F.lit(0).alias("opened"), F.lit(0).alias("closed"))
         starts = history.select(F.col(scd2.VALID_FROM).alias("as_of"), F.lit(1).alias("opened"), F.lit(0).alias("closed"))
         ends = history.where(F.col(scd2.VALID_TO).isNotNull()).select(F.col(scd2.VALID_TO).alias("as_of"), F.lit(0).alias("opened"), F.lit(1).alias("closed"))

@@ -192,3 +192,27 @@ def test_store_accepts_aware_and_naive_times(spark, tmp_path):
     assert store.advance(aware, state, "client_id", ["district_id"], history.CLIENT_VALUES).count() == 1
     with pytest.raises(scd2.HistoryError):
         store.advance(aware - dt.timedelta(days=1), state, "client_id", ["district_id"], history.CLIENT_VALUES)
+
+
+@pytest.mark.parametrize("log", ["bank_clients", "loans"])
+def test_late_batches_are_named_and_empty_logs_give_empty_histories(spark, sf0001, tmp_path, log):
+    """A batch that reaches the log after a later one was stored is an error, never skipped."""
+    raw = RawTables(spark, sf0001)
+
+    def store(root, keep):
+        place = HistoryStore(spark, str(tmp_path / root))
+        if log == "bank_clients":
+            return place, history.store_client_history(place, raw.bank_clients.where(keep), staging.stg_districts(raw.bank_districts))
+        return place, history.store_loan_history(place, raw.loans.where(keep), raw.dispositions, raw.bank_clients)
+
+    second = raw.get(log).select("loaded_at").distinct().orderBy("loaded_at").limit(2).collect()[1][0]
+    late = F.col("loaded_at") == F.lit(second)
+    _, stored = store("late", ~late)
+    with pytest.raises(scd2.HistoryError, match=f"late batches {second}"):
+        store("late", F.lit(True))
+    assert store("late", ~late)[1].count() == stored.count()
+    place, empty = store("empty", F.lit(False))
+    assert empty.columns == stored.columns and empty.count() == 0
+    assert place.run_log().count() == 0
+    report = history.client_move_matrix if log == "bank_clients" else history.loan_status_transitions
+    assert report(empty).count() == 0
