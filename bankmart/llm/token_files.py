@@ -12,9 +12,8 @@ dictionary is stored beside the blocks.
 from __future__ import annotations
 
 import hashlib
-import re
-import string
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -26,6 +25,7 @@ from tokenizers import Tokenizer
 
 BLOCK_BYTES, BLOCK_DOCS = 4 << 20, 4096
 DICTIONARY_BYTES = 64 << 10
+HALF_CACHE_BYTES, ENTRY_BYTES = 48 << 20, 200
 # The dictionary is trained on the first SAMPLE_IDS ids of SAMPLE_DOCS documents, chosen by a hash of their ids.
 SAMPLE_DOCS, SAMPLE_IDS = 1000, 4096
 BLOCK_SCHEMA = """part int, first_id long, last_id long, start_in_part long, doc_ids array<long>,
@@ -35,15 +35,14 @@ BLOCK_SCHEMA = """part int, first_id long, last_id long, start_in_part long, doc
 class WordTokens(dict):
     """Serialized token ids of text, encoded word by word.
 
-    Byte-level byte-pair encoding never joins characters across a blank
-    between two other characters, nor a letter with a mark after it other than
-    an apostrophe. So a text's ids are those of its words and the marks behind
-    them. Each distinct one is encoded once while it is kept.
+    Byte-level byte-pair encoding never joins a blank before a word with what
+    stands before that blank. So a text's ids are those of its words, each with
+    its blank, and each distinct word is encoded once while it is kept. Texts
+    with several white space characters in a row are encoded whole. Words are
+    kept in two halves: when the younger one is full, it becomes the older
+    one, and words that have not been used since are forgotten.
     """
 
-    CUT = re.compile(r"(?<=\S)(?= \S)")
-    MARKS = string.punctuation.replace("'", "")
-
     def __init__(self, tokenizer: str):
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.tokenizer.encode_special_tokens = True  # control strings in a text are ordinary text
@@ -51,49 +50,54 @@ class WordTokens(dict):
         self.type = np.dtype("<u2" if size <= 1 << 16 else "<u4")
         # A token is written with one sign for each of its bytes.
         self.lengths = np.array([len(self.tokenizer.id_to_token(i) or "") for i in range(size)])
-        self.words: dict[str, bytes] = {}
-
-    def _encode_words(self, words: list[str]) -> None:
-        """Encodes words that begin with a blank: many as one text, cut by their lengths in bytes."""
-        for i in range(0, len(words), 1000):
-            some = words[i : i + 1000]
-            found = self.tokenizer.encode_batch_fast(["".join(some)], add_special_tokens=False)[0].ids
-            ends = np.cumsum([len(w.encode("utf-8")) for w in some])
-            places = np.searchsorted(np.cumsum(self.lengths[found]), ends) + 1
-            data, size = np.array(found, self.type).tobytes(), self.type.itemsize
-            for word, a, b in zip(some, [0, *(places[:-1] * size).tolist()], (places * size).tolist(), strict=True):
-                self.words[word] = data[a:b]
-
-    def _add(self, parts: list[str]) -> None:
-        split = []
-        for part in parts:
-            word = part.rstrip(self.MARKS)
-            split.append((word, part[len(word) :]) if word[-1:].isalpha() else (part, ""))
-        new = {x for pair in split for x in pair}.difference(self.words, [""])
-        joined = [w for w in new if w[0] == " " and not w[1:2].isspace() and not w[-1].isspace()]
-        self._encode_words(joined)
-        for word in new.difference(joined):
-            found = self.tokenizer.encode(word, add_special_tokens=False).ids
-            self.words[word] = np.array(found, self.type).tobytes()
-        self.words[""] = b""
-        for part, (word, marks) in zip(parts, split, strict=True):
-            self[part] = self.words[word] + self.words[marks]
+        self.older: dict[str, bytes] = {}
+        self.held = 0
+
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [np.array(f.ids, self.type).tobytes() for f in found]
+
+    def _add(self, words: set[str]) -> None:
+        known = words.intersection(self.older)
+        self.update(zip(known, map(self.older.__getitem__, known), strict=True))
+        new = words.difference(known)
+        first = [w for w in new if w[:1] != " "]  # of a text
+        self.update(zip(first, self._encode(first), strict=True))
+        new = list(new.difference(first))
+        size = self.type.itemsize
+        for i in range(0, len(new), 1000):  # many as one text, cut by their lengths in bytes
+            some = new[i : i + 1000]
+            data = self._encode(["".join(some)])[0]
+            until = np.cumsum([len(w.encode()) for w in some])
+            places = (np.searchsorted(np.cumsum(self.lengths[np.frombuffer(data, self.type)]), until) + 1) * size
+            places = places.tolist()
+            self.update(zip(some, [data[a:b] for a, b in zip([0, *places[:-1]], places, strict=True)], strict=True))
+        self.held += sum(map(len, words)) * 3 + ENTRY_BYTES * len(words)
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text and a closing 0."""
-        if len(self) > 1_000_000:  # bounds memory; ids do not change
+        if self.held > HALF_CACHE_BYTES:  # bounds memory; ids do not change
+            self.older = dict(self)
             self.clear()
-            self.words.clear()
-        split = [t.replace(" ", "\0 ").split("\0") if "\0" not in t else self.CUT.split(t) for t in texts]
-        new = set().union(*split).difference(self)
-        # Blanks beside other white space belong together: such texts are cut with more care.
-        unsafe = {p for p in new if p == " " or p[1:2].isspace() or p[-1:].isspace() or p[:1].isspace() and p[0] != " "}
-        if unsafe:
-            split = [self.CUT.split(t) if not unsafe.isdisjoint(s) else s for t, s in zip(texts, split, strict=True)]
-            new = set().union(*split).difference(self)
-        self._add(list(new))
-        end = bytes(self.type.itemsize)
-        return [b"".join(map(self.__getitem__, parts)) + end for parts in split]
+            self.held = 0
+        split = [t.replace(" ", "\0 ").split("\0") for t in texts]
+        found = [list(map(self.get, words)) for words in split]
+        new = {w for words, ids in zip(split, found, strict=True) for w, x in zip(words, ids, strict=True) if x is None}
+        gaps = {w for w in new if (c := w[1:2]) <= " " or c > "~" and c.isspace()}
+        self._add(new.difference(gaps))
+        out, end = [], bytes(self.type.itemsize)
+        for text, words, ids in zip(texts, split, found, strict=True):
+            if "\0" in text or not gaps.isdisjoint(words):
+                out.append(self._encode([text])[0] + end)
+            else:
+                out.append(b"".join([self[w] if x is None else x for w, x in zip(words, ids, strict=True)]) + end)
+        return out
+
+
+@lru_cache(maxsize=1)
+def word_tokens(tokenizer: str) -> WordTokens:
+    """Serialized words; a worker process that serves several tasks keeps them."""
+    return WordTokens(tokenizer)
 
 
 def train_dictionary(docs: DataFrame, tokenizer: str) -> bytes:
@@ -128,7 +132,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str) -> None:
     )
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = WordTokens(tokenizer)
+        words = word_tokens(tokenizer)
         shared = zstandard.ZstdCompressionDict(dictionary) if dictionary else None
         compressor = zstandard.ZstdCompressor(level=3, dict_data=shared, write_content_size=True)
         part, start, tokens = TaskContext.get().partitionId(), 0, 0
