@@ -4,7 +4,10 @@ from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
 
+import pytest
+
 from bankmart import jobs
+from bankmart.operators import components
 from bankmart.operators.components import connected_components
 from bankmart.plans.models import Models
 
@@ -93,7 +96,9 @@ def union_find_components(links):
     return {m: min(g) for g in groups.values() for m in g}
 
 
-def test_components_long_chain(spark):
+@pytest.mark.parametrize("one_task_rows", [0, 20, 1_000_000])
+def test_components_long_chain(spark, monkeypatch, one_task_rows):
+    monkeypatch.setattr(components, "ONE_TASK_ROWS", one_task_rows)
     # A chain 1-2-3-...-12 through accounts, joined last to the smallest id, plus an isolated pair.
     links = [(i, f"a{i}") for i in range(1, 13)] + [(i + 1, f"a{i}") for i in range(1, 12)]
     links += [(50, "z"), (51, "z"), (50, None)]
