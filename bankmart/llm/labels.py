@@ -6,7 +6,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-LONGEST = 50_000  # characters; longer texts are scored but not learned from
+CHARACTERS = 20_000_000  # of all texts of one label together, so that a sample fits in memory
 PARTS = 256
 
 
@@ -18,13 +18,17 @@ def fold(key: str, n: int) -> Column:
 def labelled_sample(docs: DataFrame, label: str, rows: int) -> pd.DataFrame:
     """At most ``rows`` documents of each label, chosen by a hash of their ids: ``text`` and ``label``.
 
-    Texts of over LONGEST characters, empty texts and rows without a label are passed over.
+    Texts are taken whole while those of their label hold no more than
+    CHARACTERS together; texts of over a tenth of that come last. Empty texts
+    and rows without a label are passed over.
     """
-    known = docs.where(F.col(label).isNotNull() & F.char_length("text").between(1, LONGEST))
-    chosen = known.select("doc_id", label, F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("_part"))
+    length = F.char_length("text")
+    known = docs.where(F.col(label).isNotNull() & (length > 0))
+    chosen = known.select("doc_id", label, F.pmod(F.xxhash64("doc_id"), F.lit(PARTS)).alias("_part"), length.cast("long").alias("_length"))
     # First within parts of each label, so that a frequent label is not ranked in one task.
     for keys in ([label, "_part"], [label]):
-        order = Window.partitionBy(*keys).orderBy(F.xxhash64("doc_id"), "doc_id")
-        chosen = chosen.withColumn("_n", F.row_number().over(order)).where(F.col("_n") <= rows)
+        order = Window.partitionBy(*keys).orderBy(F.col("_length") > CHARACTERS // 10, F.xxhash64("doc_id"), "doc_id")
+        chosen = chosen.select("*", F.row_number().over(order).alias("_n"), F.sum("_length").over(order).alias("_total"))
+        chosen = chosen.where((F.col("_n") <= rows) & (F.col("_total") <= CHARACTERS)).drop("_n", "_total")
     found = known.join(F.broadcast(chosen.select("doc_id").distinct()), "doc_id", "left_semi")
     return found.select(F.col("doc_id"), "text", F.col(label).alias("label")).toPandas().sort_values(["doc_id", "text"])

@@ -48,7 +48,9 @@ def presence(pieces: list[str]) -> np.ndarray:
 
 def fit(texts: list[str], languages: np.ndarray, ridge: float = 1e-3) -> tuple[np.ndarray, np.ndarray]:
     """Landmarks' n-grams and the weight of each landmark for each language (a row of ``languages``)."""
-    pieces = [t[:PIECE] for t in texts]
+    # Each text teaches one of its pieces, in turn the first, second, third and so on.
+    begins = [i % max(len(t) // PIECE, 1) * PIECE for i, t in enumerate(texts)]
+    pieces = [t[a : a + PIECE] for t, a in zip(texts, begins, strict=True)]
     landmarks = presence([pieces[i] for i in np.linspace(0, len(pieces) - 1, min(LANDMARKS, len(pieces))).astype(int)])
     values, vectors = np.linalg.eigh((landmarks @ landmarks.T).astype(float))
     useful = values > 1e-6 * values.max()

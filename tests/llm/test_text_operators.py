@@ -9,7 +9,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from bankmart.llm import language, near_copies, toxicity, vectors
+from bankmart.llm import labels, language, near_copies, toxicity, vectors
 from bankmart.llm.chats import conversation_digest, read_turns, trained_text, training_examples
 from bankmart.llm.columns import word_count
 from bankmart.llm.fingerprints import fingerprint, likeness
@@ -232,6 +232,15 @@ def test_toxicity_finds_documents_and_sentences(spark):
     assert {r["score"] for r in toxicity.toxicity(docs, labelled.limit(0)).collect()} == {0.0}
 
 
+def test_samples_take_whole_texts_within_their_bounds(spark, monkeypatch):
+    monkeypatch.setattr(labels, "CHARACTERS", 10_000)
+    texts = ["x" * n for n in (900, 4000, 200, 20_000, 0, 300)] + ["y" * 50] * 30
+    docs = documents(spark, texts).dropDuplicates(["doc_id"]).withColumn("kind", F.substring("text", 1, 1))
+    found = labels.labelled_sample(docs, "kind", 20)
+    lengths = {kind: sorted(map(len, some["text"])) for kind, some in found.groupby("label")}
+    assert lengths.pop("", []) == [] and lengths == {"x": [200, 300, 900, 4000], "y": [50] * 20}
+
+
 def test_languages_are_told_apart(spark):
     letters = {"aa": "abcde", "bb": "defgh", "cc": "ghija"}
     texts, langs = [], []
