@@ -195,6 +195,9 @@ def test_page_text(spark):
     assert got[7]["text"] == got[8]["text"] == "Té\nSame line"
     assert (got[9]["text"], got[10]["n_chars"], got[11]["text"]) == ("", 0, "plain <")
     assert page_lines("<p class='cookie-notice'>x<p>y") == (["y"], False)
+    topics = "<article><section id='social-policy'>a</section><p class='ad-hoc'>b</p><p class='x ad-slot-2'>c</p></article>"
+    assert page_lines(topics) == (["a", "b"], True)
+    assert page_lines("<a " * 300_000 + "<! " * 300_000)[1] is False  # unclosed tags take one pass
     assert shared_lines(list("abcbd"), list("bxcdb")) in ([1, 2, 3], [1, 2, 4])
 
 
@@ -216,6 +219,11 @@ def test_chats_are_read_back(spark):
     assert training_examples(table.limit(0)).count() == 0
 
 
+def test_length_makes_no_text_toxic():
+    assert toxicity.noisy_or(np.full(100_000, -6.0)) < 0.01 < 0.5 < toxicity.noisy_or(np.array([-6.0, 1.0]))
+    assert toxicity.noisy_or(np.array([])) == 0
+
+
 def test_toxicity_finds_documents_and_sentences(spark):
     """Labels follow one made-up word, in forms that differ between the learned and the scored documents."""
     texts = [f"{some_text(i, 30)}. {'grumpf' + 'abcdefgh'[i % 8] if i % 3 == 0 else 'fine'} {some_text(-i + 900, 5)}. End" for i in range(400)]
