@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.plans import balances, estimates, history, loan_model, quality, refresh, reports, segments, staging, timelines
+from bankmart.plans import anonymity, balances, estimates, forecast, history, loan_model, quality, refresh, reports, risk, segments, staging, timelines
 from bankmart.plans.models import Models
 from bankmart.plans.publish import ANALYTICS_DB, publish_table
 from bankmart.session import source_warehouse
@@ -485,6 +485,31 @@ def turnover_by_district_then_and_now(spark: SparkSession, tables_dir: str) -> D
     return timelines.turnover_by_district_then_and_now(m.stg_transactions, m.dim_disposition, m.dim_client, moves)
 
 
+# --- risk, forecasts and data for others --------------------------------------------
+
+def loan_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of loans gone bad by quarter of grant and quarters since."""
+    m = _models(spark, tables_dir)
+    return risk.loan_vintages(m.stg_loans, fact_loan_event(spark, tables_dir), m.raw.loans)
+
+
+def unusual_withdrawals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Withdrawals far larger than the account's usual ones in the twelve months before."""
+    return risk.unusual_withdrawals(_models(spark, tables_dir).stg_transactions)
+
+
+def district_cash_forecast(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cash paid out per district and month, with forecasts up to the month to come."""
+    m = _models(spark, tables_dir)
+    return forecast.district_cash_forecast(m.dim_account, m.stg_transactions)
+
+
+def anonymous_client_extract(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Client data without ids in which every client looks like at least nine others."""
+    m = _models(spark, tables_dir)
+    return anonymity.anonymous_client_extract(m.dim_client, m.stg_districts, m.dim_disposition, m.dim_credit_card, m.stg_loans)
+
+
 def published_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Publish every model under its name; returns what another session reads under these names."""
     root = source_warehouse(spark, tables_dir)
