@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from bankmart.plans import anonymity, balances, estimates, forecast, history, loan_model, quality, refresh, reports, risk, segments, staging, timelines
+from bankmart.plans import anonymity, balances, corrections, estimates, forecast, history, loan_model, quality, refresh, reports, risk, segments, staging, timelines
 from bankmart.plans.models import Models
 from bankmart.plans.publish import ANALYTICS_DB, publish_table
 from bankmart.session import source_warehouse
@@ -485,6 +485,23 @@ def turnover_by_district_then_and_now(spark: SparkSession, tables_dir: str) -> D
     return timelines.turnover_by_district_then_and_now(m.stg_transactions, m.dim_disposition, m.dim_client, moves)
 
 
+# Load batches of the first quarter of 1996.
+FAULTY_BATCHES = (dt.datetime(1996, 1, 1, tzinfo=dt.timezone.utc), dt.datetime(1996, 4, 1, tzinfo=dt.timezone.utc))
+
+
+def withdraw_load_batches(
+    spark: SparkSession, tables_dir: str, since: dt.datetime = FAULTY_BATCHES[0], until: dt.datetime = FAULTY_BATCHES[1]
+) -> DataFrame:
+    """Take back the batches loaded in a period; per mart and history the rows this removed and added.
+
+    The corrected results are stored in a folder and database of their own,
+    since the raw logs at hand still hold the batches.
+    """
+    location = f"{source_warehouse(spark, tables_dir)}/corrected"
+    changes = corrections.withdraw_load_batches(RawTables(spark, tables_dir), since, until, location, f"{ANALYTICS_DB}_corrected")
+    return spark.createDataFrame(changes, corrections.WITHDRAWN_SCHEMA)
+
+
 # --- risk, forecasts and data for others --------------------------------------------
 
 def loan_vintages(spark: SparkSession, tables_dir: str) -> DataFrame:

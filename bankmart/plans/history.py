@@ -190,13 +190,16 @@ def fact_loan_event(loans: DataFrame, dispositions: DataFrame, bank_clients: Dat
     return versions.select(*LOAN_HISTORY_COLUMNS, scd2.VALID_FROM, scd2.VALID_TO)
 
 
-def store_client_history(store: HistoryStore, bank_clients: DataFrame, stg_districts: DataFrame) -> DataFrame:
-    """Take every new client batch into the stored history of client moves and return it."""
-    return store.take_in(client_states(bank_clients, stg_districts), "client_id", ["district_id"], CLIENT_VALUES, bank_clients.select("loaded_at"))
+def store_client_history(store: HistoryStore, bank_clients: DataFrame, stg_districts: DataFrame, anew: bool = False) -> DataFrame:
+    """Take every new client batch into the stored history of client moves and return it; ``anew`` replaces it."""
+    take = store.replace if anew else store.take_in
+    return take(client_states(bank_clients, stg_districts), "client_id", ["district_id"], CLIENT_VALUES, bank_clients.select("loaded_at"))
 
 
-def store_loan_history(store: HistoryStore, loans: DataFrame, dispositions: DataFrame, bank_clients: DataFrame) -> DataFrame:
-    """Take every new loan batch into the stored history of loan status and return it.
+def store_loan_history(
+    store: HistoryStore, loans: DataFrame, dispositions: DataFrame, bank_clients: DataFrame, anew: bool = False
+) -> DataFrame:
+    """Take every new loan batch into the stored history of loan status and return it; ``anew`` replaces it.
 
     Loans whose account has several owners are reported in the log.
     """
@@ -204,7 +207,8 @@ def store_loan_history(store: HistoryStore, loans: DataFrame, dispositions: Data
     if shared:
         log.warning("%d loans belong to accounts with several owners; the lowest client id counts", shared)
     states = owned_loan_states(loans, dispositions, bank_clients)
-    return store.take_in(states, "loan_id", ["loan_status_update"], LOAN_HISTORY_COLUMNS[1:], loans.select("loaded_at"))
+    take = store.replace if anew else store.take_in
+    return take(states, "loan_id", ["loan_status_update"], LOAN_HISTORY_COLUMNS[1:], loans.select("loaded_at"))
 
 
 def loan_status_transitions(loan_history: DataFrame) -> DataFrame:

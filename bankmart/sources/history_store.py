@@ -5,8 +5,8 @@ Layout under ``root``, with one random id per run:
 - ``versions/run=<id>/open=false``: versions closed by that run.
 - ``versions/run=<id>/open=true``: every open version after it, one row per key.
 - ``batches/run=<id>``: the batches that the run took in.
-- ``runs/<id>``: one row with the run's ``as_of`` and the run it builds on;
-  written last, it commits the run.
+- ``runs/<id>``: one row with the run's ``as_of``, the run it builds on and the
+  edition of the history that it belongs to; written last, it commits the run.
 
 A run reads only the open set and writes the versions it closes plus the new
 open set, so its cost follows the number of keys and changes, not the length
@@ -28,21 +28,24 @@ from pyspark.sql import functions as F
 from bankmart.operators import scd2
 
 
+RUN_RECORD = "run string, parent string, as_of timestamp, columns string, edition int"
+
+
 class HistoryStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
     def _runs(self) -> list[Row]:
-        """Committed runs that the newest one builds on, newest first."""
+        """Committed runs of the latest edition that the newest one builds on, newest first."""
         try:
-            rows = self.spark.read.option("recursiveFileLookup", "true").parquet(f"{self.root}/runs").collect()
+            rows = self.spark.read.schema(RUN_RECORD).option("recursiveFileLookup", "true").parquet(f"{self.root}/runs").collect()
         except AnalysisException as e:
             if e.getCondition() != "PATH_NOT_FOUND":
                 raise
             return []
         by_id = {r["run"]: r for r in rows}
-        chain = [max(rows, key=lambda r: (r["as_of"], r["run"]))]
+        chain = [max(rows, key=lambda r: (r["edition"] or 0, r["as_of"], r["run"]))]
         while chain[-1]["parent"]:
             chain.append(by_id[chain[-1]["parent"]])
         return chain
@@ -67,13 +70,13 @@ class HistoryStore:
         current = ~F.col("open") | (F.col("run") == runs[0]["run"])
         return self._versions(runs).where(current).drop("run", "open")
 
-    def _commit(self, runs: list[Row], as_of: dt.datetime, merged: DataFrame, batches: DataFrame) -> None:
+    def _commit(self, runs: list[Row], as_of: dt.datetime, merged: DataFrame, batches: DataFrame, edition: int) -> None:
         run = uuid.uuid4().hex
         versions = merged.withColumn("open", F.col(scd2.VALID_TO).isNull())
         versions.write.partitionBy("open").parquet(f"{self.root}/versions/run={run}")
         batches.write.parquet(f"{self.root}/batches/run={run}")
-        record = (run, runs[0]["run"] if runs else None, as_of, merged.schema.toDDL())
-        commit = self.spark.createDataFrame([record], "run string, parent string, as_of timestamp, columns string")
+        record = (run, runs[0]["run"] if runs else None, as_of, merged.schema.toDDL(), edition)
+        commit = self.spark.createDataFrame([record], RUN_RECORD)
         commit.coalesce(1).write.parquet(f"{self.root}/runs/{run}")
 
     def take_in(
@@ -104,11 +107,30 @@ class HistoryStore:
         as_of = batches.agg(F.max("as_of")).first()[0]
         if as_of is not None:
             scd2.assert_unique(changes, [key, scd2.RUN_TIME], "snapshot state")
-            self._commit(runs, as_of, scd2.replay(opened, changes, key, check_cols, value_cols), batches)
+            edition = (runs[0]["edition"] or 0) if runs else 0
+            self._commit(runs, as_of, scd2.replay(opened, changes, key, check_cols, value_cols), batches, edition)
         elif not runs:
             return scd2.replay(None, changes, key, check_cols, value_cols)  # empty
         return self.read()
 
+    def replace(
+        self, changes: DataFrame, key: str, check_cols: Sequence[str], value_cols: Sequence[str], batches: DataFrame
+    ) -> DataFrame:
+        """Store a new edition, replayed from the whole log, in place of the history so far; returns it.
+
+        For logs that lost or gained earlier batches. Readers of the edition
+        before keep it. Later runs build on the new one.
+        """
+        runs = self._runs()
+        batches = batches.toDF("as_of").distinct()
+        as_of = batches.agg(F.max("as_of")).first()[0] or (runs[0]["as_of"] if runs else None)
+        merged = scd2.replay(None, changes, key, check_cols, value_cols)
+        if as_of is None:
+            return merged  # nothing stored, and nothing to store
+        scd2.assert_unique(changes, [key, scd2.RUN_TIME], "snapshot state")
+        self._commit([], as_of, merged, batches, (runs[0]["edition"] or 0) + 1 if runs else 0)
+        return self.read()
+
     def advance(
         self,
         as_of: dt.datetime,

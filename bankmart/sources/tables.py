@@ -7,9 +7,11 @@ append-only log of delivered lines, stamped with the batch that loaded it
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -56,7 +58,22 @@ class RawTables:
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_"):
             raise AttributeError(name)
-        return read_table(self.spark, self.tables_dir, name)
+        return self.get(name)
 
     def get(self, name: str) -> DataFrame:
         return read_table(self.spark, self.tables_dir, name)
+
+
+class WithoutBatches(RawTables):
+    """Raw tables without the rows loaded at or after ``since`` and before ``until``."""
+
+    def __init__(self, raw: RawTables, since: dt.datetime, until: dt.datetime):
+        super().__init__(raw.spark, raw.tables_dir)
+        self.raw, self.since, self.until = raw, since, until
+
+    def get(self, name: str) -> DataFrame:
+        rows = self.raw.get(name)
+        if "loaded_at" not in rows.columns:
+            return rows
+        at = F.col("loaded_at")
+        return rows.where(at.isNull() | (at < F.lit(self.since)) | (at >= F.lit(self.until)))
