@@ -6,6 +6,7 @@ import re
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -14,7 +15,7 @@ from bankmart.llm.chats import conversation_digest, read_turns, trained_text, tr
 from bankmart.llm.columns import word_count
 from bankmart.llm.fingerprints import fingerprint, likeness
 from bankmart.llm.mixing import apportion, mix_sources
-from bankmart.llm.pages import main_text, page_lines, shared_lines
+from bankmart.llm.pages import _compare, main_text, page_lines, shared_lines
 from bankmart.llm.pieces import Pieces, piece_ids, piece_texts
 from bankmart.llm.shingles import shingle_sets, sketches
 from bankmart.llm.token_files import read_token_files, write_token_files
@@ -219,6 +220,14 @@ def test_chats_are_read_back(spark):
     assert training_examples(table.limit(0)).count() == 0
 
 
+def test_copies_of_a_page_lose_the_same_lines():
+    """A made-up site: one page, 25,000 copies of another, one more page."""
+    lines = [["Home", "a long story"]] + [["Home", "another long story"]] * 25_000 + [["Home", "the last story"]]
+    site = pd.DataFrame({"page_id": range(len(lines)), "host": "a.org", "lines": lines})
+    found = pd.concat(_compare(iter([site[:12_000], site[12_000:]])))
+    assert found["page_id"].tolist() == site["page_id"].tolist() and all(d == [0] for d in found["drop"])
+
+
 def test_length_makes_no_text_toxic():
     assert toxicity.noisy_or(np.full(100_000, -6.0)) < 0.01 < 0.5 < toxicity.noisy_or(np.array([-6.0, 1.0]))
     assert toxicity.noisy_or(np.array([])) == 0
