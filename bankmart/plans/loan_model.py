@@ -89,9 +89,8 @@ def loan_features(
         F.min("primary_client_id").alias("owner_id"), F.min("district_id").alias("owner_district")
     )
     births = dim_client.select(F.col("client_id").alias("owner_id"), "date_of_birth")
-    rates = F.broadcast(
-        stg_districts.select(F.col("district_id").alias("owner_district"),
-                             F.col("unemployment_rate_in_96").alias("unemployment_rate"))
+    rates = stg_districts.select(
+        F.col("district_id").alias("owner_district"), F.col("unemployment_rate_in_96").alias("unemployment_rate")
     )
     split = F.when(F.pmod(F.xxhash64("loan_id"), F.lit(HELD_OUT_BUCKETS)) == 0, "held_out").otherwise("train")
     return (

@@ -32,12 +32,8 @@ def dim_account(stg_accounts: DataFrame) -> DataFrame:
 
 
 def dim_client(stg_clients: DataFrame, stg_districts: DataFrame, fill_defaults: bool = False) -> DataFrame:
-    """One row per client; the district name is null when the district is unknown.
-
-    The district list is small and does not grow with the data (one row per
-    district of the country), so it is broadcast.
-    """
-    names = F.broadcast(stg_districts.select("district_id", "district_name"))
+    """One row per client; the district name is null when the district is unknown."""
+    names = stg_districts.select("district_id", "district_name")
     out = stg_clients.join(names, "district_id", "left").select(
         "client_id", "date_of_birth", "sex", "district_id", "district_name"
     )

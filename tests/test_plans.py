@@ -62,10 +62,10 @@ def test_current_rows_drop_repeats_before_the_shuffle(spark, sf0001):
     assert text.count("Exchange") >= 1
 
 
-def test_only_fixed_size_sides_are_broadcast_by_hint(spark, sf0001):
+def test_no_side_is_broadcast_whatever_its_size(spark, sf0001):
     from bankmart.plans.models import Models
 
     m = Models.at(spark, sf0001)
     logical = m.fact_transaction._jdf.queryExecution().analyzed().toString()
     hinted = [line for line in logical.splitlines() if "ResolvedHint" in line and "broadcast" in line]
-    assert len(hinted) == 1  # the district list, which does not grow with the data
+    assert not hinted  # Spark broadcasts a side only where its size allows it
