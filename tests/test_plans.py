@@ -69,3 +69,11 @@ def test_no_side_is_broadcast_whatever_its_size(spark, sf0001):
     logical = m.fact_transaction._jdf.queryExecution().analyzed().toString()
     hinted = [line for line in logical.splitlines() if "ResolvedHint" in line and "broadcast" in line]
     assert not hinted  # Spark broadcasts a side only where its size allows it
+
+
+def test_daily_fact_aggregates_account_days_once(spark, sf0001):
+    from bankmart.plans.models import Models
+
+    fact = Models.at(spark, sf0001).fact_daily_account_closing_balance
+    logical = fact._jdf.queryExecution().optimizedPlan().toString()
+    assert len(re.findall(r"Aggregate \[[^\]]*(?:accounting_date|transaction_date)", logical)) == 1
