@@ -56,7 +56,8 @@ def unusual_withdrawals(stg_transactions: DataFrame) -> DataFrame:
     All withdrawals of an account in one month are held against the same
     median. It is exact, and found in two steps, so that no task holds all
     amounts of a busy account: counts per band of amounts tell in which band
-    the median lies, then only the amounts in that band are put in order.
+    the median lies, then only the amounts in that band are put in order, and
+    only for months with a withdrawal large enough to exceed the limit.
     """
     month = F.year("transaction_date") * 12 + F.month("transaction_date")
     drawn = stg_transactions.where((F.col("transaction_type") == codes.WITHDRAWAL) & F.col("transaction_amount").isNotNull())
@@ -66,19 +67,37 @@ def unusual_withdrawals(stg_transactions: DataFrame) -> DataFrame:
         "transaction_date",
         "transaction_amount",
         month.alias("month"),
-        F.floor(F.col("transaction_amount") / BAND).alias("band"),
+        F.floor(F.col("transaction_amount") / BAND).cast("long").alias("band"),
     )
     judged = ["account_id", "judged_month"]
-    after = F.explode(F.sequence(F.col("month") + 1, F.col("month") + MONTHS_BEFORE))
     before = F.explode(F.sequence(F.col("judged_month") - MONTHS_BEFORE, F.col("judged_month") - 1))
 
-    bands = drawn.groupBy("account_id", "month", "band").agg(F.count(F.lit(1)).alias("n"))
-    bands = bands.select("account_id", after.alias("judged_month"), "band", "n").groupBy(*judged, "band").agg(F.sum("n").alias("n"))
-    upto, whole = Window.partitionBy(*judged).orderBy("band"), Window.partitionBy(*judged)
-    bands = bands.select("*", F.sum("n").over(upto).alias("upto"), F.sum("n").over(whole).alias("earlier_withdrawals"))
+    # One row per account and month from here on: however busy an account is, it has few of them.
+    bands = drawn.groupBy("account_id", "month", "band").agg(F.count(F.lit(1)).alias("n"), F.max("transaction_amount").alias("largest"))
+    months = bands.repartition("account_id").groupBy("account_id", "month").agg(
+        F.collect_list(F.struct("band", "n")).alias("counts"), F.sum("n").alias("n"), F.max("largest").alias("largest")
+    )
+    earlier = Window.partitionBy("account_id").orderBy("month").rangeBetween(-MONTHS_BEFORE, -1)
+    months = months.select(
+        "account_id",
+        F.col("month").alias("judged_month"),
+        "largest",
+        F.sum("n").over(earlier).alias("earlier_withdrawals"),
+        F.collect_list("counts").over(earlier).alias("counts"),
+    ).where(F.col("earlier_withdrawals") >= LEAST_EARLIER)
     half = F.col("earlier_withdrawals") / 2
-    middle = bands.where((F.col("earlier_withdrawals") >= LEAST_EARLIER) & (F.col("upto") >= half) & (F.col("upto") - F.col("n") < half))
-    middle = middle.select(*judged, "band", "earlier_withdrawals", (F.col("upto") - F.col("n")).alias("below"), before.alias("month"))
+    start = F.struct(F.lit(0).cast("long").alias("upto"), F.lit(None).cast("long").alias("band"))
+
+    def reach(found: Column, counted: Column) -> Column:
+        upto = found["upto"] + counted["n"]
+        return F.struct(upto.alias("upto"), F.coalesce(found["band"], F.when(upto >= half, counted["band"])).alias("band"))
+
+    middle = months.withColumn("band", F.aggregate(F.array_sort(F.flatten("counts")), start, reach)["band"])
+    # The median is at least the lower end of its band: other months hold nothing unusual.
+    middle = middle.where(F.col("largest") > TIMES_USUAL * BAND * F.col("band"))
+    lower = F.filter(F.flatten("counts"), lambda counted: counted["band"] < F.col("band"))
+    below = F.aggregate(lower, F.lit(0).cast("long"), lambda total, counted: total + counted["n"])
+    middle = middle.select(*judged, "band", "earlier_withdrawals", below.alias("below"), before.alias("month"))
 
     amounts = drawn.groupBy("account_id", "month", "band", "transaction_amount").agg(F.count(F.lit(1)).alias("n"))
     amounts = amounts.join(middle, ["account_id", "month", "band"]).groupBy(*judged, "earlier_withdrawals", "below", "transaction_amount").agg(F.sum("n").alias("n"))

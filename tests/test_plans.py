@@ -77,3 +77,8 @@ def test_daily_fact_aggregates_account_days_once(spark, sf0001):
     fact = Models.at(spark, sf0001).fact_daily_account_closing_balance
     logical = fact._jdf.queryExecution().optimizedPlan().toString()
     assert len(re.findall(r"Aggregate \[[^\]]*(?:accounting_date|transaction_date)", logical)) == 1
+
+
+def test_withdrawals_are_not_repeated_for_later_months_before_the_shuffle(spark, sf0001):
+    text = plan_text(jobs.unusual_withdrawals(spark, sf0001))
+    assert not re.search(r"hashpartitioning\(account_id#\d+, judged_month#\d+L?, band#\d+L?", text)
