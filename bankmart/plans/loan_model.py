@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 from bankmart.functions import codes
 from bankmart.functions.expressions import month_start
 from bankmart.operators.owners import account_owners
+from bankmart.session import shared_root
 from bankmart.plans.reports import age_in_years
 
 BAD_STATUS = ("B", "D")
@@ -112,7 +113,13 @@ def loan_features(
 
 
 def train_and_score(features: DataFrame, reg_param: float = 0.01) -> DataFrame:
-    """Fit on the training split; score every loan. Adds ``probability`` and ``prediction``."""
+    """Fit on the training split; score every loan. Adds ``probability`` and ``prediction``.
+
+    Fitting passes over the features many times, so they are stored first: one
+    row per loan, and the postings behind them are read once.
+    """
+    shared_root(features.sparkSession)  # sets the folder for checkpoints
+    features = features.checkpoint()
     imputed = [f"{c}_f" for c in FEATURES]
     pipeline = Pipeline(stages=[
         Imputer(inputCols=FEATURES, outputCols=imputed, strategy="median"),

@@ -66,6 +66,25 @@ def test_loan_model_learns_a_planted_signal(spark):
     assert all(0.0 <= r["probability"] <= 1.0 for r in got)
 
 
+def test_loan_model_reads_its_features_once(spark):
+    """Made-up features that count how often they are worked out."""
+    worked_out = spark.sparkContext.accumulator(0)
+
+    def amount(i: int) -> float:
+        worked_out.add(1)
+        return float(i % 7)
+
+    rows = spark.range(50).select(
+        F.col("id").alias("loan_id"),
+        (F.col("id") % 2).cast("double").alias("label"),
+        F.when(F.col("id") % 5 == 0, "held_out").otherwise("train").alias("split"),
+        *[(F.col("id") * 31 % (k + 5)).cast("double").alias(f) for k, f in enumerate(loan_model.FEATURES) if f != "amount"],
+        F.udf(amount, "double")("id").alias("amount"),
+    )
+    assert len(loan_model.train_and_score(rows).collect()) == 50
+    assert worked_out.value <= 100  # storing them may take a second look
+
+
 def test_loan_model_scores_every_labelled_loan(spark, sf001):
     out = jobs.loan_default_model(spark, sf001).collect()
     loans = Models.at(spark, sf001).raw.loans
