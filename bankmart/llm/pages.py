@@ -2,12 +2,14 @@
 
 1. Markup gives each page's lines of text, one per block. Elements that are
    never the article (menus, footers, forms, comments, scripts, adverts and
-   the like) are left out. What stands in an ``article`` or ``main`` element is
-   the article, also when other pages repeat it; a page that has such an
-   element ends there.
-2. On other pages, pages of one host are ordered by address. The lines of each
-   are aligned with those of its neighbours by longest common subsequence, and
-   lines they share are the site's, not the page's: they go.
+   the like) are left out. Of a page with an ``article`` or ``main`` element
+   only what stands in it is taken.
+2. All pages of one host are ordered by address. The lines of each are aligned
+   with those of its neighbours by longest common subsequence, and lines they
+   share are the site's, not the page's: they go.
+3. Articles quote each other, so in an ``article`` or ``main`` element only
+   lines in bare boxes (``div``, ``section``) that both neighbours share go;
+   paragraphs, headings, lists and tables are text, also when repeated.
 
 Copies of a page tell nothing about its frame, so its neighbours are the
 nearest ones with other lines.
@@ -20,6 +22,7 @@ import re
 from bisect import bisect_left
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -53,6 +56,8 @@ SHAPE = set(
     item items js left links list main outer page panel right row section side site slot thread top unit wrap
     wrapper""".split()
 )
+# Elements that say nothing about what stands in them.
+BOXES = {"div", "section"}
 COPY = 0.8  # pages that share more of their text than this are copies
 
 
@@ -71,8 +76,15 @@ def named(attributes: str, words: set[str]) -> bool:
 
 def page_lines(page: str | None) -> tuple[list[str], bool]:
     """The lines of text of a page, and whether they stand in an ``article`` or ``main`` element."""
+    lines, _, sure = boxed_lines(page)
+    return lines, sure
+
+
+def boxed_lines(page: str | None) -> tuple[list[str], list[int], bool]:
+    """As :func:`page_lines`, with the places of the lines that a bare box holds directly."""
     page = page or ""
     inside, outside, parts = [], [], []
+    boxed, block = [], ""
     articles = at = 0
     skipped, depth, comments = None, 0, False
 
@@ -80,6 +92,8 @@ def page_lines(page: str | None) -> tuple[list[str], bool]:
         text = " ".join(html.unescape("".join(parts)).split())
         parts.clear()
         if text:
+            if articles and block in BOXES:
+                boxed.append(len(inside))
             (inside if articles else outside).append(text)
 
     raw_end = 0
@@ -112,19 +126,20 @@ def page_lines(page: str | None) -> tuple[list[str], bool]:
                 parts.append(" ")
             continue
         end_line()
+        block = "" if closing else name
         if closing:
             articles -= main and articles > 0
             continue
         comments = named(tag[3], COMMENTS)
         beside = name in FRAME or comments or (name not in ("html", "body", "main", "article") and named(tag[3], BESIDE))
         if (beside or (name == "header" and not articles)) and name not in VOID:
-            skipped, depth = name, 1
+            skipped, depth, block = name, 1, ""
         elif main:
             articles += 1
     if not skipped:
         parts.append(page[max(at, raw_end) :])
         end_line()
-    return (inside, True) if inside else (outside, False)
+    return (inside, boxed, True) if inside else (outside, [], False)
 
 
 def shared_lines(a: list[str], b: list[str]) -> list[int]:
@@ -152,43 +167,59 @@ def shared_lines(a: list[str], b: list[str]) -> list[int]:
     return found[::-1]
 
 
-def _difference(lines: list[str], others: list[list[str]]) -> list[int]:
-    """Places of the lines that a page shares with the pages beside it."""
-    drop: set[int] = set()
-    total = sum(map(len, lines))
-    for other in others:
-        found = shared_lines(lines, other)
-        if sum(len(lines[i]) for i in found) <= COPY * total:
-            drop.update(found)
-    return sorted(drop)
+def _difference(lines: list, sizes: list[int], boxed: list[int] | None, others: list[list]) -> list[int]:
+    """Places of the lines that a page shares with the pages beside it.
+
+    ``boxed`` is None for a page without an article element. Of one with it,
+    only these places can go, and only if the pages on both sides share them.
+    """
+    if boxed == []:
+        return []
+    total = sum(sizes)
+    found = [set(shared_lines(lines, other)) for other in others]
+    found = [places for places in found if sum(sizes[i] for i in places) <= COPY * total]
+    if boxed is None:
+        return sorted(set().union(*found))
+    return sorted(set(boxed).intersection(*found)) if len(found) == 2 else []
 
 
 def _compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """page_id and ``drop`` for pages in order of host and address; keeps the ids of one run of copies at a time."""
+    """page_id and ``drop`` of pages that lose lines, for pages in order of host and address; keeps the ids of one run of copies at a time.
+
+    ``lines`` holds texts, or digests with their texts' lengths in ``sizes``;
+    ``boxed`` is as in :func:`_difference`, and None without that column.
+    """
     before = None
-    run: tuple | None = None  # host, lines, ids of the pages with these lines
+    run: tuple | None = None  # host, lines, their sizes, boxed places, ids of the pages with these lines
 
-    def finished(after: list[str] | None) -> Iterator[pd.DataFrame]:
-        drop = _difference(run[1], [x for x in (before, after) if x is not None])
-        for i in range(0, len(run[2]), 10_000):
-            ids = run[2][i : i + 10_000]
+    def finished(after: list | None) -> Iterator[pd.DataFrame]:
+        drop = _difference(*run[1:4], [x for x in (before, after) if x is not None])
+        for i in range(0, len(run[4]) if drop else 0, 10_000):
+            ids = run[4][i : i + 10_000]
             yield pd.DataFrame({"page_id": ids, "drop": [drop] * len(ids)})
 
     for pages in batches:
-        for page_id, host, lines in zip(pages["page_id"], pages["host"], pages["lines"], strict=True):
-            lines = list(lines)
-            if run and run[0] == host and run[1] == lines:
-                run[2].append(page_id)
+        if "sizes" not in pages:
+            pages = pages.assign(sizes=[[len(x) for x in lines] for lines in pages["lines"]], boxed=None)
+        columns = (pages[c] for c in ("page_id", "host", "lines", "sizes", "boxed"))
+        for page_id, host, lines, sizes, boxed in zip(*columns, strict=True):
+            lines, boxed = list(lines), None if boxed is None else list(boxed)
+            if run and run[0] == host and run[1] == lines and run[3] == boxed:
+                run[4].append(page_id)
                 continue
             if run:
                 same_host = run[0] == host
                 yield from finished(lines if same_host else None)
                 before = run[1] if same_host else None
-            run = (host, lines, [page_id])
+            run = (host, lines, list(sizes), boxed, [page_id])
     if run:
         yield from finished(None)
 
 
+def _digest(line: str) -> int:
+    return int.from_bytes(blake2b(line.encode("utf-8", "replace"), digest_size=8).digest(), "big", signed=True)
+
+
 def main_text(pages: DataFrame) -> DataFrame:
     """The article of every page of ``pages`` (``page_id``, ``url``, ``html``).
 
@@ -201,13 +232,14 @@ def main_text(pages: DataFrame) -> DataFrame:
     """
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), "url", "html")
 
-    def undecided(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def digests(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
-            found = [page_lines(x) for x in rows["html"]]
-            rows = rows.assign(lines=pd.Series([x if not sure else [] for x, sure in found], rows.index, object))
-            rows = rows[rows["lines"].map(len) > 0]
-            if len(rows):
-                yield rows[["page_id", "url", "lines"]]
+            found = []
+            for page_id, url, page in zip(rows["page_id"], rows["url"], rows["html"], strict=True):
+                lines, boxed, sure = boxed_lines(page)
+                if lines:
+                    found.append((page_id, url, [*map(_digest, lines)], [*map(len, lines)], boxed if sure else None))
+            yield pd.DataFrame(found, columns=["page_id", "url", "lines", "sizes", "boxed"])
 
     def texts(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for rows in batches:
@@ -219,11 +251,12 @@ def main_text(pages: DataFrame) -> DataFrame:
 
     address = r"^(?:[a-zA-Z][a-zA-Z0-9+.-]*:)?//([^/?#]*)([^?#]*)"
     order = ["host", "path", "url", "page_id"]
-    lines = pages.mapInPandas(undecided, "page_id long, url string, lines array<string>").where("url is not null")
+    digested = "page_id long, url string, lines array<long>, sizes array<int>, boxed array<int>"
+    lines = pages.where("url is not null").mapInPandas(digests, digested)
     lines = lines.withColumn("host", F.lower(F.regexp_extract("url", address, 1)))
     lines = lines.withColumn("path", F.regexp_extract("url", address, 2)).checkpoint()
     ordered = lines.repartitionByRange(*order).sortWithinPartitions(*order)
-    shared = ordered.select("page_id", "host", "lines").mapInPandas(_compare, "page_id long, drop array<int>")
-    shared = shared.where(F.size("drop") > 0).dropDuplicates(["page_id"]).checkpoint()
+    shared = ordered.select("page_id", "host", "lines", "sizes", "boxed").mapInPandas(_compare, "page_id long, drop array<int>")
+    shared = shared.dropDuplicates(["page_id"]).checkpoint()
     found = pages.join(shared, "page_id", "left").mapInPandas(texts, "page_id long, url string, text string")
     return found.withColumn("n_chars", F.char_length("text").cast("long"))

@@ -228,6 +228,16 @@ def test_copies_of_a_page_lose_the_same_lines():
     assert found["page_id"].tolist() == site["page_id"].tolist() and all(d == [0] for d in found["drop"])
 
 
+def test_articles_are_compared_too(spark):
+    """Made-up pages with an article element: the box that all share goes, the paragraph that they share stays."""
+    page = "<nav>Menu</nav><main><div class=x1>Follow this site</div><p>Story {}, told at some length</p><p>As we said.</p><div>Note {}</div></main>"
+    pages = [(i, f"http://a.org/{i}", page.format(i, i)) for i in range(3)] + [(3, "http://b.org/", page.format(3, 3))]
+    site = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    got = {r["page_id"]: r["text"] for r in main_text(site).collect()}
+    assert got[1] == "Story 1, told at some length\nAs we said.\nNote 1"
+    assert got[3] == "Follow this site\nStory 3, told at some length\nAs we said.\nNote 3"  # nothing to compare with
+
+
 def test_length_makes_no_text_toxic():
     assert toxicity.noisy_or(np.full(100_000, -6.0)) < 0.01 < 0.5 < toxicity.noisy_or(np.array([-6.0, 1.0]))
     assert toxicity.noisy_or(np.array([])) == 0
