@@ -65,7 +65,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
     held_out = fold("doc_id", 5) == 0
     labels = _table(spark, tables_dir, "labels").select("doc_id", "toxic").where(~held_out)
-    found = toxicity(docs, docs.join(labels, "doc_id"))
+    found = toxicity(docs, labels)
     return found.select("doc_id", held_out.alias("held_out"), "score", "predicted", "offending")
 
 

@@ -97,15 +97,17 @@ def noisy_or(scores: np.ndarray) -> float:
 def toxicity(docs: DataFrame, labelled: DataFrame) -> DataFrame:
     """Every row of ``docs`` (``doc_id``, ``text``) with its toxicity, learned from ``labelled``.
 
-    ``labelled`` has ``doc_id``, ``text`` and ``toxic`` (0 or 1); at most
-    SAMPLE_ROWS documents of each label are used. Returns ``doc_id``,
+    ``labelled`` has ``doc_id``, ``toxic`` (0 or 1) and ``text``, or no ``text``
+    if its ids are those of ``docs``; at most SAMPLE_ROWS documents of each
+    label are used. Returns ``doc_id``,
     ``score`` (0 to 1), ``predicted`` (1 from a score of 0.5) and ``offending``:
     where sentences that are toxic by themselves begin and end, in code points.
 
     Null and empty texts get the score 0. Without labels of both kinds every
     score is 0. Repeated rows are scored alike.
     """
-    sample = labelled_sample(labelled, "toxic", SAMPLE_ROWS)
+    own = "text" in labelled.columns
+    sample = labelled_sample(labelled if own else docs.select("doc_id", "text"), "toxic", SAMPLE_ROWS, None if own else labelled)
     known = sample["label"].nunique() == 2
     weights, bias = fit(sample["text"].tolist(), sample["label"].to_numpy()) if known else (np.zeros(FEATURES), -1000.0)
 

@@ -30,7 +30,7 @@ def _only(docs: DataFrame, kept: DataFrame) -> DataFrame:
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that are not toxic, as learned from all labels."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet").select("doc_id", "toxic")
-    scored = toxicity(docs, docs.select("doc_id", "text").join(labels, "doc_id"))
+    scored = toxicity(docs, labels)
     return _only(docs, scored.where("predicted = 0"))
 
 

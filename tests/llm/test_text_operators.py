@@ -259,6 +259,15 @@ def test_toxicity_finds_documents_and_sentences(spark):
     assert {r["score"] for r in toxicity.toxicity(docs, labelled.limit(0)).collect()} == {0.0}
 
 
+def test_labels_of_the_same_documents_need_no_text(spark):
+    """The same rows are chosen as from labelled texts."""
+    docs = documents(spark, [some_text(i, 9) for i in range(60)]).select("doc_id", "text")
+    kinds = spark.createDataFrame([(i, i % 2 if i % 7 else None) for i in [*range(50), 3]], "doc_id long, kind int")
+    apart = labels.labelled_sample(docs, "kind", 10, kinds)
+    together = labels.labelled_sample(docs.join(kinds, "doc_id"), "kind", 10)
+    assert apart.values.tolist() == together.values.tolist() and len(apart) >= 20
+
+
 def test_samples_take_whole_texts_within_their_bounds(spark, monkeypatch):
     monkeypatch.setattr(labels, "CHARACTERS", 10_000)
     texts = ["x" * n for n in (900, 4000, 200, 20_000, 0, 300)] + ["y" * 50] * 30
