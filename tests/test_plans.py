@@ -62,6 +62,13 @@ def test_current_rows_drop_repeats_before_the_shuffle(spark, sf0001):
     assert text.count("Exchange") >= 1
 
 
+def test_staged_postings_are_sorted_only_after_the_shuffle(spark, sf0001):
+    """Before it, memory would grow with the size of the files' row groups."""
+    text = plan_text(jobs.stg_transactions(spark, sf0001))
+    shuffle = text.index("Exchange hashpartitioning(trans_id")
+    assert "Sort [trans_id" in text[:shuffle] and "Sort" not in text[shuffle:] and "WindowGroupLimit" not in text
+
+
 def test_no_side_is_broadcast_whatever_its_size(spark, sf0001):
     from bankmart.plans.models import Models
 
