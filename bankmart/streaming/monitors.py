@@ -28,7 +28,7 @@ SEEN_IDS_DDL = "trans_id bigint, id_range bigint"
 MAX_DATE_DDL = "batch_at timestamp, latest_date date"
 STATUS_DDL = "loan_id bigint, loaded_at timestamp, line_no bigint, status string, id_range bigint"
 EVENT_DDL = "loan_id bigint, loaded_at timestamp, previous_status string, new_status string"
-KEY_DDL = "table_name string, key string, loaded_at timestamp, line_no bigint, key_range bigint"
+KEY_DDL = "table_name string, key string, loaded_at timestamp, line_no bigint, n bigint, key_range bigint"
 METRIC_DDL = (
     "table_name string, loaded_at timestamp, rows bigint, new_keys bigint, resent_keys bigint, "
     "duplicate_lines bigint"
@@ -140,6 +140,11 @@ def key_lines(df: DataFrame, table_name: str, key: str) -> DataFrame:
     )
 
 
+def _spread(range_col: str, key: str) -> "F.Column":
+    """What lines are dealt by: their key range, or for keys without one a hash, so that no task gets all of these."""
+    return F.coalesce(F.col(range_col), -1 - F.pmod(F.xxhash64(key), F.lit(1000)))
+
+
 def batch_load_metrics(
     spark: SparkSession,
     landings: dict[str, tuple[str, str, object]],
@@ -162,12 +167,18 @@ def batch_load_metrics(
     stream = reduce(lambda a, b: a.unionByName(b), streams)
 
     def process(batch: DataFrame, epoch: int) -> None:
+        # Counted once and stored; the rest reads the stored lines. All lines of a key
+        # range go to one task, so a micro-batch adds one file per table and range.
         line = ["table_name", "key", "loaded_at", "line_no"]
-        per_line = batch.groupBy(*line).agg(F.count(F.lit(1)).alias("n"))
-        ranges = parts_of(per_line.select(key_range(F.col("key")).alias("key_range")), "key_range")
-        stored = keys.read(before=epoch, parts=ranges).select(*line, F.lit(0).cast("long").alias("n"), F.lit(True).alias("old"))
-        lines = per_line.withColumn("old", F.lit(False)).unionByName(stored).groupBy(*line).agg(
-            F.sum("n").alias("n"), F.max("old").alias("old")
+        ranged = batch.withColumn("key_range", key_range(F.col("key"))).withColumn("part", _spread("key_range", "key"))
+        counted = ranged.repartition("table_name", "part").groupBy("table_name", "part", "key_range", *line[1:])
+        keys.write(epoch, counted.agg(F.count(F.lit(1)).alias("n")))
+        arrived = keys.written(epoch)
+        stored = keys.read(before=epoch, parts=parts_of(arrived, "key_range")).select(*line, F.lit(0).cast("long").alias("n"), F.lit(True).alias("old"))
+        # Dealt by key once, for the counts per line, batch and key alike.
+        lines = (
+            arrived.select(*line, "n", F.lit(False).alias("old")).unionByName(stored).repartition("table_name", "key")
+            .groupBy(*line).agg(F.sum("n").alias("n"), F.max("old").alias("old"))
         )
         by_key = Window.partitionBy("table_name", "key")
         judged = (
@@ -187,7 +198,6 @@ def batch_load_metrics(
             F.sum("dupes").cast("bigint").alias("duplicate_lines"),
         )
         metrics.write(epoch, out)
-        keys.write(epoch, lines.where(~F.col("old")).withColumn("key_range", key_range(F.col("key"))))
 
     run_until_caught_up(stream, process, f"{work_dir}/checkpoint")
     return (
