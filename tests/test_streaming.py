@@ -121,6 +121,20 @@ def test_compacted_table_reads_the_same(spark, tmp_path, monkeypatch):
     assert [b for b in bases if b.startswith("epoch=")] == ["epoch=1", "epoch=3"]
 
 
+def test_reading_the_upserted_table_moves_no_rows(spark, tmp_path, monkeypatch):
+    """Before and after the first compaction, also when the catalog has lost its entries."""
+    monkeypatch.setattr(upserts, "COMPACT_EVERY", 2)
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    for n in range(3):
+        land_file(spark, [posting(i, "7", "960101", f"{n}.00", day(n), i) for i in range(n, 5)], POSTING_SCHEMA, landing, f"b{n}", n)
+        out = upserts.stream_transaction_upserts(spark, landing, work, 1)
+        assert "Exchange" not in out._jdf.queryExecution().executedPlan().toString()
+        assert sorted((r["trans_id"], r["amount"]) for r in out.collect()) == [(i, D(min(i, n))) for i in range(5)]
+    spark.sql("DROP DATABASE bankmart_streams CASCADE")
+    again = upserts.PostingTable(spark, f"{work}/target").current()
+    assert sorted(map(tuple, again.collect())) == sorted(map(tuple, out.collect()))
+
+
 def test_monitors_with_one_load_batch_in_two_micro_batches(spark, tmp_path):
     """The second file belongs to the same load batch as the first, but is read in a later micro-batch."""
     landing = str(tmp_path / "loans")
