@@ -1,12 +1,17 @@
 """Withdrawn load batches: what changes, and what is stored afterwards, against SQL over the rows left."""
 
+import datetime as dt
+
 import pytest
 
 from bankmart import jobs
+from bankmart.plans import corrections
 from bankmart.plans.publish import ANALYTICS_DB
 from bankmart.plans.sql import reference_sql
 from bankmart.session import source_warehouse
 from bankmart.sources.history_store import HistoryStore
+from bankmart.sources.tables import RawTables, WithoutBatches
+from bankmart.streaming.upserts import POSTING_DDL
 
 from .helpers import RAW_TABLES, duck, normalize
 
@@ -41,6 +46,28 @@ def test_changes_and_stored_rows_match_sql(spark, sf001, twice):
     assert twice[0]["fact_transaction"][2] > 0 and twice[0]["fact_loan_event"][2] > 0
 
 
+def test_postings_are_stored_by_account_with_the_side_they_are_current_on(spark, tmp_path):
+    """Made-up lines; batch 2 is withdrawn. Grouping by account and day then moves no posting."""
+    def line(i, account, batch, n=1):
+        return (i, account, "960101", "PRIJEM", "VKLAD", None, None, None, None, None, dt.datetime(1996, 1, batch), n)
+
+    lines = [
+        line(1, "a", 1), line(1, "a", 1),  # a copy
+        line(2, "a", 1), line(2, "b", 2), line(2, "b", 2),  # moved by the withdrawn batch
+        line(3, "a", 1), line(3, "b", 2), line(3, "c", 3),
+        line(4, "a", 2), line(5, "a", 1, 1), line(5, "b", 1, 2),
+    ]
+    spark.createDataFrame(lines, POSTING_DDL).write.parquet(str(tmp_path / "bank_transactions.parquet"))
+    left = WithoutBatches(RawTables(spark, str(tmp_path)), dt.datetime(1996, 1, 2), dt.datetime(1996, 1, 3))
+    postings = corrections.store_postings(left, "postings_of_a_test")
+    assert sorted(tuple(r) for r in postings.select("transaction_id", "account_id", "before", "after").collect()) == [
+        (1, "a", True, True), (2, "a", False, True), (2, "b", True, False), (3, "c", True, True), (4, "a", True, False), (5, "b", True, True),
+    ]
+    days = postings.groupBy("account_id", "transaction_date").count()
+    assert "Exchange" not in days._jdf.queryExecution().executedPlan().toString()
+    spark.sql("DROP TABLE postings_of_a_test")
+
+
 def test_later_runs_build_on_the_replaced_history(spark, tmp_path):
     """Made-up batches 1 to 3; the second is taken back, then a fourth comes."""
     def take(how, rows):
