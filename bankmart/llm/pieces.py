@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -39,12 +40,16 @@ class Pieces(dict):
         self.merges = bool((scores[normal] == np.round(scores[normal])).all())  # ranks of merges, not logarithms
         self.scores = np.append(scores, -np.inf).astype(np.float32)
         self.lowest = scores[normal].min() - UNKNOWN_PENALTY
-        keys = np.array([self._keys(self._codes([sp.id_to_piece(i)]))[0, -1] for i in normal], np.uint64)
+        names = [sp.id_to_piece(i) for i in normal]
+        lengths, keys = np.array([len(name) for name in names]), np.empty(len(names), np.uint64)
+        for length in np.unique(lengths):
+            some = np.flatnonzero(lengths == length)
+            keys[some] = self._keys(self._codes([names[i] for i in some]))[:, -1]
         order = np.argsort(keys)
         self.keys, self.ids = keys[order], np.array(normal, np.int32)[order]
         self.maybe = np.zeros(1 << 20, bool)  # most substrings are no pieces: their first 20 bits tell
         self.maybe[keys >> np.uint64(44)] = True
-        self.longest = max(len(sp.id_to_piece(i)) for i in normal)
+        self.longest = lengths.max()
         self.bytes = {sp.id_to_piece(i): i for i in every if sp.is_byte(i)}
         self.unknown = sp.unk_id()
         self.texts = [
@@ -139,7 +144,8 @@ class Pieces(dict):
         if len(self) > 1_000_000:
             self.clear()
         split = [WORD.findall(BLANK + t.replace(" ", BLANK))[:-1] if t else [] for t in texts]
-        new = sorted(set().union(*split).difference(self), key=len)
+        # Not ``difference``, which would go through all known words.
+        new = sorted([w for w in set().union(*split) if w not in self], key=len)
         lengths = np.array([len(w) for w in new], int)
         for length in np.unique(lengths):
             first, last = np.searchsorted(lengths, [length, length + 1])
@@ -159,6 +165,12 @@ class Pieces(dict):
         return whole.decode("utf-8", "replace").removeprefix(" ")
 
 
+@lru_cache(maxsize=1)
+def kept_pieces(model: bytes) -> Pieces:
+    """Pieces and known words; a worker process that serves several tasks keeps them."""
+    return Pieces(model)
+
+
 def piece_ids(docs: DataFrame, model: bytes) -> DataFrame:
     """``doc_id`` and ``piece_ids`` of every row of ``docs`` (``doc_id``, ``text``).
 
@@ -167,7 +179,7 @@ def piece_ids(docs: DataFrame, model: bytes) -> DataFrame:
     """
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = Pieces(model)
+        pieces = kept_pieces(model)
         for docs in batches:
             for i in range(0, len(docs), 200):
                 some = docs.iloc[i : i + 200]
@@ -185,7 +197,7 @@ def piece_texts(encoded: DataFrame, model: bytes) -> DataFrame:
     """
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        pieces = Pieces(model)
+        pieces = kept_pieces(model)
         for docs in batches:
             for i in range(0, len(docs), 200):
                 some = docs.iloc[i : i + 200]

@@ -16,7 +16,7 @@ from bankmart.llm.columns import word_count
 from bankmart.llm.fingerprints import fingerprint, likeness
 from bankmart.llm.mixing import apportion, mix_sources
 from bankmart.llm.pages import _compare, main_text, page_lines, shared_lines
-from bankmart.llm.pieces import Pieces, piece_ids, piece_texts
+from bankmart.llm.pieces import Pieces, kept_pieces, piece_ids, piece_texts
 from bankmart.llm.shingles import shingle_sets, sketches
 from bankmart.llm.token_files import read_token_files, write_token_files
 from bankmart.session import new_work_dir
@@ -125,6 +125,12 @@ def test_piece_ids_equal_the_library(spark):
         assert list(row["piece_ids"]) == library.encode(text)
 
 
+def test_a_worker_keeps_the_model_and_known_words():
+    model = tokenizer_file("piece_bpe_32k.model").read_bytes()
+    kept_pieces(model).encode(["a known word"])
+    assert "\u2581known" in kept_pieces(bytes(bytearray(model)))
+
+
 def test_viterbi_finds_the_best_split():
     """Logarithms as scores, made up for the pieces of a real model, against a search over all splits."""
     pieces = Pieces(tokenizer_file("piece_bpe_32k.model").read_bytes())
